@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 
@@ -20,8 +21,10 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
@@ -41,7 +44,7 @@ def _norm_value(v):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in rec))
+        out.append(tuple(_norm_value(v) for v in rec))
     return out
 
 
