@@ -213,3 +213,24 @@ def today_peaks(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
 def series_extent(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     (r,) = _tables(spark, base, "solar_readings")
     return series.todays_series_extent(r, as_of, tz)
+
+
+def level_bands(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
+    """Band names for battery charge, self-sufficiency, cloud cover and battery temperature validity."""
+    from pyspark.sql import functions as F
+
+    from pvfleet.functions import rules
+    from pvfleet.operators import weather
+
+    r, s, w, c = _tables(spark, base, "solar_readings", "sites", "weather_readings", "weather_codes")
+    flow = live.live_flow(r, s, as_of).select("site_name", "soc", "batt_temp")
+    ss = live.with_self_sufficiency(live.today_counters(r, s, as_of, tz)).select("site_name", "self_suff")
+    cloud = weather.latest_weather(w, c, as_of).select("site_name", "cloud_cover")
+    j = flow.join(ss, "site_name").join(cloud, "site_name", "left")
+    return j.select(
+        "site_name",
+        rules.soc_band(F.col("soc")).alias("soc_band"),
+        rules.self_suff_band(F.col("self_suff")).alias("self_suff_band"),
+        rules.cloud_band(F.col("cloud_cover")).alias("cloud_band"),
+        rules.batt_temp_valid(F.col("batt_temp")).alias("batt_temp_valid"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +18,35 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC; leave every other setting to the caller."""
+    """Pin the session to UTC and make the package importable on executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per context, for the pandas-backed operators.
+
+    A deployment that already ships it (``--py-files`` or an installed wheel)
+    can set ``pvfleet.shipped=true`` to skip this.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_pvfleet_shipped", False) or spark.conf.get("pvfleet.shipped", "false") == "true":
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="pvfleet-code-")
+    archive = os.path.join(folder, "pvfleet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    sc._pvfleet_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -46,12 +71,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
+    """A new, unused folder path under the checkpoint root for one run of a job.
+
+    The folder itself is created by whichever writer uses it.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/pvfleet/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/pvfleet/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pvfleet") -> SparkSession:
@@ -60,6 +85,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pvfle
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
