@@ -151,26 +151,46 @@ def resolve_cloud_inverters(sites: DataFrame, plants: DataFrame) -> DataFrame:
 def _payload(name: str) -> Column:
     """A payload as Variant when it is a non-empty JSON object, else NULL."""
     v = J.parse(F.col(name))
-    return F.when(J.truthy(v) & J.is_object(v), v)
+    return F.when(J.is_object(v) & J.truthy(v), v)
 
 
 def _num(v: Column, path: str) -> Column:
     return J.as_double(J.get(v, path))
 
 
-def _pv_string(inp: Column, number: int):
-    """(voltage, current, power, power_set) from the input payload for one PV string.
+_PV_ENTRY = "array<struct<no:double,vpv:double,ipv:double,ppv:double,ppv_set:boolean>>"
 
-    The last entry with that ``pvNo`` gives voltage and current; the last entry
-    whose ``ppv`` is truthy gives the power, even when it does not parse.
+
+def _pv_entries(inp: Column) -> Column:
+    """The input payload's ``pvIV`` list as typed structs, read once.
+
+    ``no`` is set only for a numeric ``pvNo`` (a quoted number never matches a
+    string number, as in the poller); ``ppv_set`` is the truthiness of ``ppv``.
     """
     entries = F.try_variant_get(inp, "$.pvIV", "array<variant>")
-    mine = F.filter(entries, lambda e: F.coalesce(J.is_number(J.get(e, "$.pvNo")) & (_num(e, "$.pvNo") == number), F.lit(False)))
+    return F.transform(
+        entries,
+        lambda e: F.struct(
+            F.when(J.is_number(J.get(e, "$.pvNo")), _num(e, "$.pvNo")).alias("no"),
+            _num(e, "$.vpv").alias("vpv"),
+            _num(e, "$.ipv").alias("ipv"),
+            _num(e, "$.ppv").alias("ppv"),
+            J.truthy(J.get(e, "$.ppv")).alias("ppv_set"),
+        ),
+    )
+
+
+def _pv_string(entries: Column, number: int):
+    """(voltage, current, power, power_set) for one PV string from the typed ``pvIV`` list.
+
+    The last entry with that number gives voltage and current; the last entry
+    whose ``ppv`` is truthy gives the power, even when it does not parse.
+    """
+    mine = F.filter(entries, lambda e: F.coalesce(e["no"] == number, F.lit(False)))
     last = F.try_element_at(mine, F.lit(-1))
-    powered = F.filter(mine, lambda e: J.truthy(J.get(e, "$.ppv")))
-    last_power = F.try_element_at(powered, F.lit(-1))
+    powered = F.filter(mine, lambda e: e["ppv_set"])
     has_power = F.coalesce(F.size(powered) > 0, F.lit(False))
-    return _num(last, "$.vpv"), _num(last, "$.ipv"), _num(last_power, "$.ppv"), has_power
+    return last["vpv"], last["ipv"], F.try_element_at(powered, F.lit(-1))["ppv"], has_power
 
 
 def normalise_cloud(polls: DataFrame) -> DataFrame:
@@ -182,25 +202,32 @@ def normalise_cloud(polls: DataFrame) -> DataFrame:
     load payload when present (``totalPower`` if truthy, else ``upsPowerTotal``),
     else the flow. ``poll_success`` is true when the flow payload exists, even
     empty. Temperatures come from the cadence columns when present.
+
+    Work is staged: payloads are parsed once, then the nested lists and the
+    fields with fall-backs are reduced to small typed columns, then measures
+    are read from those, so no payload expression is repeated.
     """
-    flow, inp, bat, grid, load = (_payload(n) for n in ("flow", "input", "battery", "grid", "load"))
-    pvs = F.try_variant_get(flow, "$.pv", "array<variant>")
-    flow_pv1 = F.when(F.size(pvs) > 0, _num(F.try_element_at(pvs, F.lit(1)), "$.power"))
-    flow_pv2 = F.when(F.size(pvs) > 1, _num(F.try_element_at(pvs, F.lit(2)), "$.power"))
-    v1, i1, p1, has_p1 = _pv_string(inp, 1)
-    v2, i2, p2, has_p2 = _pv_string(inp, 2)
+    names = ("flow", "input", "battery", "grid", "load")
+    staged = polls.withColumns({f"_{n}_v": _payload(n) for n in names})
+    flow, inp, bat, grid, load = (F.col(f"_{n}_v") for n in names)
 
     soc_raw = J.get(bat, "$.soc")
-    bat_soc = J.as_double(F.when(J.truthy(soc_raw), soc_raw).otherwise(J.get(bat, "$.bmsSoc")))
-    vip = F.try_variant_get(grid, "$.vip", "array<variant>")
-    vip0 = F.when(F.size(vip) > 0, F.try_element_at(vip, F.lit(1)))
     total = J.get(load, "$.totalPower")
-    load_pow = J.as_double(F.when(J.truthy(total), total).otherwise(J.get(load, "$.upsPowerTotal")))
-    lvip = F.try_variant_get(load, "$.vip", "array<variant>")
-    lvip0 = F.when(F.size(lvip) > 0, F.try_element_at(lvip, F.lit(1)))
-
-    flow_batt = _num(flow, "$.battPower")
-    flow_grid = _num(flow, "$.gridOrMeterPower")
+    staged = staged.withColumns(
+        {
+            "_pvs": F.try_variant_get(flow, "$.pv", "array<variant>"),
+            "_iv": _pv_entries(inp).cast(_PV_ENTRY),
+            "_vip0": F.try_element_at(F.try_variant_get(grid, "$.vip", "array<variant>"), F.lit(1)),
+            "_lvip0": F.try_element_at(F.try_variant_get(load, "$.vip", "array<variant>"), F.lit(1)),
+            "_bat_soc": J.as_double(F.when(J.truthy(soc_raw), soc_raw).otherwise(J.get(bat, "$.bmsSoc"))),
+            "_load_pow": J.as_double(F.when(J.truthy(total), total).otherwise(J.get(load, "$.upsPowerTotal"))),
+        }
+    )
+    pvs, iv, vip0, lvip0 = F.col("_pvs"), F.col("_iv"), F.col("_vip0"), F.col("_lvip0")
+    flow_pv1 = _num(F.try_element_at(pvs, F.lit(1)), "$.power")
+    flow_pv2 = _num(F.try_element_at(pvs, F.lit(2)), "$.power")
+    v1, i1, p1, has_p1 = _pv_string(iv, 1)
+    v2, i2, p2, has_p2 = _pv_string(iv, 2)
     m = {
         "pv1_voltage": v1,
         "pv1_current": i1,
@@ -210,14 +237,14 @@ def normalise_cloud(polls: DataFrame) -> DataFrame:
         "pv2_power": F.when(has_p2, p2).otherwise(flow_pv2),
         "battery_voltage": _num(bat, "$.voltage"),
         "battery_current": _num(bat, "$.current"),
-        "battery_power": F.coalesce(flow_batt, _num(bat, "$.power")),
-        "battery_soc": F.coalesce(_num(flow, "$.soc"), bat_soc),
+        "battery_power": F.coalesce(_num(flow, "$.battPower"), _num(bat, "$.power")),
+        "battery_soc": F.coalesce(_num(flow, "$.soc"), F.col("_bat_soc")),
         "battery_temp": _num(bat, "$.temp"),
         "grid_voltage": _num(vip0, "$.volt"),
         "grid_frequency": _num(grid, "$.fac"),
-        "grid_power": F.coalesce(flow_grid, _num(vip0, "$.power")),
+        "grid_power": F.coalesce(_num(flow, "$.gridOrMeterPower"), _num(vip0, "$.power")),
         "grid_current": _num(vip0, "$.current"),
-        "load_power": F.when(load.isNotNull(), load_pow).otherwise(_num(flow, "$.loadOrEpsPower")),
+        "load_power": F.when(load.isNotNull(), F.col("_load_pow")).otherwise(_num(flow, "$.loadOrEpsPower")),
         "load_voltage": _num(lvip0, "$.volt"),
         "daily_pv_energy": _num(inp, "$.etoday"),
         "total_pv_energy": _num(inp, "$.etotal"),
@@ -235,7 +262,8 @@ def normalise_cloud(polls: DataFrame) -> DataFrame:
         m["dc_temp"] = F.lit(None).cast("double")
     m["ct_power"] = F.lit(None).cast("double")
     m["ct_load_power"] = F.lit(None).cast("double")
-    return polls.withColumns({**m, "poll_success": F.col("flow").isNotNull()})
+    out = staged.withColumns({**m, "poll_success": F.col("flow").isNotNull()})
+    return out.drop(*[f"_{n}_v" for n in names], "_pvs", "_iv", "_vip0", "_lvip0", "_bat_soc", "_load_pow")
 
 
 def cloud_readings(responses: DataFrame, sites: DataFrame, plants: DataFrame) -> DataFrame:

@@ -77,30 +77,38 @@ def decode_registers(polls: DataFrame, register_map: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def conform(df: DataFrame, wide_prefix: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split readings into (rows in the stored 35-column schema, refused rows with a reason).
+def conform(df: DataFrame, wide_prefix: str | None = None) -> DataFrame:
+    """Readings in the stored 35-column schema plus ``reason``: NULL for an accepted row.
 
     A row is refused alone when an identity column is NULL or a measure does
     not fit its stored decimal type (the first reason found is given).
+
+    Jobs write this frame once, partitioned by whether the row was refused, and
+    read the two parts back. Filtering it directly would make the optimizer
+    push the check below the projection and evaluate every payload expression
+    twice.
     """
-    casts: dict[str, Column] = {}
-    overflow_checks = []
+    sources = {}
     for f in READINGS.fields:
-        src_name = f"{wide_prefix}{f.name}" if wide_prefix and f"{wide_prefix}{f.name}" in df.columns else f.name
-        src = F.col(src_name) if src_name in df.columns else F.lit(None)
-        casts[f.name] = src.try_cast(f.dataType)
-        if f.name in MEASURE_TYPES and src_name in df.columns:
-            overflow_checks.append((f.name, src.isNotNull() & casts[f.name].isNull()))
+        name = f"{wide_prefix}{f.name}" if wide_prefix and f"{wide_prefix}{f.name}" in df.columns else f.name
+        sources[f.name] = F.col(name) if name in df.columns else F.lit(None)
+    measured = [n for n in MEASURE_TYPES if n in df.columns or (wide_prefix and f"{wide_prefix}{n}" in df.columns)]
+    staged = df.select(
+        *[sources[f.name].try_cast(f.dataType).alias(f.name) for f in READINGS.fields],
+        *[sources[n].alias(f"_src_{n}") for n in measured],
+    )
     reason = None
     for c in IDENTITY + ["poll_success"]:
-        cond = casts[c].isNull()
+        cond = F.col(c).isNull()
         reason = F.when(cond, F.lit(f"missing {c}")) if reason is None else reason.when(cond, F.lit(f"missing {c}"))
-    for name, cond in overflow_checks:
-        reason = reason.when(cond, F.lit(f"{name} out of range"))
-    checked = df.select(*[casts[c].alias(c) for c in READING_COLUMNS], reason.alias("_reason"))
-    good = checked.filter(F.col("_reason").isNull()).drop("_reason")
-    refused = checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good, refused
+    for n in measured:
+        reason = reason.when(F.col(f"_src_{n}").isNotNull() & F.col(n).isNull(), F.lit(f"{n} out of range"))
+    return staged.select(*READING_COLUMNS, reason.alias("reason"))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The accepted rows of a conformed frame (for small frames and tests; jobs use the written split)."""
+    return checked.filter(F.col("reason").isNull()).drop("reason")
 
 
 def with_local_date(df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

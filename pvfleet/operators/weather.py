@@ -69,9 +69,9 @@ def normalise_weather(raw: DataFrame, tz: str = DEFAULT_TZ, keep_discarded: bool
     With ``keep_discarded`` every response is returned with a ``_readable`` flag,
     so callers can count what was discarded.
     """
-    v = J.parse(F.col("body"))
-    cur = J.get(v, "$.current")
-    daily = J.get(v, "$.daily")
+    raw = raw.withColumn("_v", J.parse(F.col("body")))
+    raw = raw.withColumns({"_cur": J.get(F.col("_v"), "$.current"), "_daily": J.get(F.col("_v"), "$.daily")})
+    v, cur, daily = F.col("_v"), F.col("_cur"), F.col("_daily")
     cols: dict[str, Column] = {}
     unreadable = []
     for out, key, p, s in DECIMAL_FIELDS:
@@ -99,7 +99,7 @@ def normalise_weather(raw: DataFrame, tz: str = DEFAULT_TZ, keep_discarded: bool
         & (daily.isNull() | J.is_object(daily))
         & ~bad_value
     )
-    out = raw.select("time", "site_name", v.alias("_v"), readable.alias("_readable"), *[c.alias(n) for n, c in cols.items()])
+    out = raw.select("time", "site_name", readable.alias("_readable"), *[c.alias(n) for n, c in cols.items()])
     out = out.select(*WEATHER_COLUMNS, "_readable")
     if keep_discarded:
         return out

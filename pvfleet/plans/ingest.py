@@ -31,49 +31,69 @@ def _read(spark, base, *names):
 # ---------------------------------------------------------------- readings from registers
 
 
-def register_readings(polls: DataFrame, sites: DataFrame, register_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings, refused) from register polls of registered inverters of enabled register-polled sites."""
+def register_readings(polls: DataFrame, sites: DataFrame, register_map: DataFrame) -> DataFrame:
+    """Conformed readings (with ``reason``) from register polls of eligible inverters of enabled
+    register-polled sites."""
     attached = registry.attach_registry(polls, sites, vendor="deye")
     wide, _ = registers.decode_wide(attached, register_map)
     wide = wide.withColumn("source_type", F.lit("deye"))
     return registers.conform(wide, wide_prefix="_wide_")
 
 
-def cloud_register(responses: DataFrame, sites: DataFrame, plants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings, refused) from cloud responses of resolved inverters of enabled cloud sites."""
+def cloud_register(responses: DataFrame, sites: DataFrame, plants: DataFrame) -> DataFrame:
+    """Conformed readings (with ``reason``) from cloud responses of resolved inverters."""
     return registers.conform(cloud.cloud_readings(responses, sites, plants))
 
 
-def write_readings(spark: SparkSession, good: DataFrame, refused: DataFrame, name: str, table: str | None, rejects: str | None, tz: str):
-    """Write one run's readings and refused rows; return the run's readings read back."""
-    batch = work_dir(spark, name)
-    good.withColumn("local_date", local_date_col("time", tz)).write.mode("overwrite").partitionBy("local_date").parquet(batch)
-    refused.write.mode("append").parquet(rejects or work_dir(spark, f"{name}-refused"))
-    written = spark.read.schema(READINGS_STORED).parquet(batch)
+CHECKED_STORED = T.StructType(
+    READINGS.fields
+    + [
+        T.StructField("reason", T.StringType()),
+        T.StructField("refused", T.BooleanType()),
+        T.StructField("local_date", T.DateType()),
+    ]
+)
+
+
+def write_checked(spark: SparkSession, checked: DataFrame, batch: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Write conformed rows once, split by ``refused`` and local date; return the stored frame."""
+    checked.withColumns({"refused": F.col("reason").isNotNull(), "local_date": local_date_col("time", tz)}).write.mode(
+        "errorifexists"
+    ).partitionBy("refused", "local_date").parquet(batch)
+    return spark.read.schema(CHECKED_STORED).parquet(batch)
+
+
+def write_readings(spark: SparkSession, checked: DataFrame, name: str, table: str | None, rejects: str | None, tz: str):
+    """Write one run's conformed rows; append accepted rows to ``table`` and refused ones to
+    ``rejects`` when given. Returns the run's accepted rows read back."""
+    stored = write_checked(spark, checked, work_dir(spark, name), tz)
+    good = stored.filter(~F.col("refused"))
+    if rejects:
+        stored.filter(F.col("refused")).drop("refused").write.mode("append").parquet(rejects)
     if table:
-        written.write.mode("append").partitionBy("local_date").parquet(table)
-    return written.select(*READING_COLUMNS)
+        good.drop("reason", "refused").write.mode("append").partitionBy("local_date").parquet(table)
+    return good.select(*READING_COLUMNS)
 
 
 def ingest_register_polls(spark, base, readings_table=None, rejects_table=None, tz=DEFAULT_TZ):
     """Landed register polls to typed readings for registered inverters; refused rows kept aside."""
     polls, sites, rmap = _read(spark, base, "register_polls", "sites", "register_map")
-    good, refused = register_readings(polls, sites, rmap)
-    return write_readings(spark, good, refused, "register-ingest", readings_table, rejects_table, tz)
+    return write_readings(spark, register_readings(polls, sites, rmap), "register-ingest", readings_table, rejects_table, tz)
 
 
 def ingest_cloud_polls(spark, base, readings_table=None, rejects_table=None, tz=DEFAULT_TZ):
     """Landed cloud responses to typed readings for resolved inverters; refused rows kept aside."""
     responses, sites, plants = _read(spark, base, "cloud_responses", "sites", "cloud_plants")
-    good, refused = cloud_register(responses, sites, plants)
-    return write_readings(spark, good, refused, "cloud-ingest", readings_table, rejects_table, tz)
+    return write_readings(spark, cloud_register(responses, sites, plants), "cloud-ingest", readings_table, rejects_table, tz)
 
 
 def union_sources(spark, base, tz=DEFAULT_TZ):
-    """Readings from both vendors as one bag, each row tagged by its source."""
-    polls, sites, rmap, responses, plants = _read(spark, base, "register_polls", "sites", "register_map", "cloud_responses", "cloud_plants")
-    deye, _ = register_readings(polls, sites, rmap)
-    sun, _ = cloud_register(responses, sites, plants)
+    """Readings from both vendors as one bag, each row tagged by its source.
+
+    Both ingests run once and their accepted rows are unioned; nothing is merged.
+    """
+    deye = ingest_register_polls(spark, base, tz=tz)
+    sun = ingest_cloud_polls(spark, base, tz=tz)
     return deye.unionByName(sun, allowMissingColumns=True).select(*READING_COLUMNS)
 
 
