@@ -246,3 +246,43 @@ def live_site_cards(
         "grid_state",
         "battery_state",
     )
+
+
+def fleet_health(r: DataFrame, sites: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per registered site: reporting state, inverters seen today against configured, partial-poll share.
+
+    ``state`` is fresh up to 300 s since the last reading, stale below 600 s,
+    else silent. Aggregation is two-level (per inverter, then per site), so a
+    site with many inverters is combined from partial results.
+    """
+    from pvfleet.functions.timebounds import local_midnight
+
+    l0 = F.lit(local_midnight(as_of, tz))
+    rows = r.filter(F.col("time") <= F.lit(instant(as_of))).select("site_name", "inverter_name", "time", "poll_success")
+    today = F.col("time") >= l0
+    per_inv = rows.groupBy("site_name", "inverter_name").agg(
+        F.max("time").alias("_last"),
+        F.sum(F.when(today, 1).otherwise(0)).alias("_rows"),
+        F.sum(F.when(today & ~F.col("poll_success"), 1).otherwise(0)).alias("_partial"),
+    )
+    per_site = per_inv.groupBy("site_name").agg(
+        F.max("_last").alias("last_poll"),
+        F.sum("_rows").alias("rows_today"),
+        F.sum(F.when(F.col("_rows") > 0, 1).otherwise(0)).alias("inverters_today"),
+        F.sum("_partial").alias("_partial"),
+    )
+    j = sites.select("site_name", "enabled", "inverters").join(per_site, "site_name", "left")
+    now_us = F.unix_micros(F.lit(instant(as_of)))
+    age = F.floor((now_us - F.unix_micros("last_poll")) / F.lit(1_000_000)).cast("bigint")
+    rows_today = F.coalesce(F.col("rows_today"), F.lit(0)).cast("bigint")
+    return j.select(
+        "site_name",
+        "enabled",
+        "last_poll",
+        age.alias("age_s"),
+        F.when(age <= STALE_AFTER_S, "fresh").when(age < 600, "stale").otherwise("silent").alias("state"),
+        rows_today.alias("rows_today"),
+        F.coalesce(F.col("inverters_today"), F.lit(0)).cast("bigint").alias("inverters_today"),
+        F.when(rows_today > 0, F.col("_partial") / rows_today).cast("double").alias("partial_share"),
+        F.coalesce(F.size("inverters"), F.lit(0)).cast("int").alias("configured"),
+    )

@@ -234,3 +234,9 @@ def level_bands(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
         rules.cloud_band(F.col("cloud_cover")).alias("cloud_band"),
         rules.batt_temp_valid(F.col("batt_temp")).alias("batt_temp_valid"),
     )
+
+
+def fleet_health(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
+    """Per registered site: reporting state, inverters seen today and the partial-poll share."""
+    r, s = _tables(spark, base, "solar_readings", "sites")
+    return live.fleet_health(r, s, as_of, tz)
