@@ -8,6 +8,7 @@ schemas and returns a lazy DataFrame; nothing is collected here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF
 from pvfleet.operators import energy, live, readings, series
@@ -240,3 +241,17 @@ def fleet_health(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     """Per registered site: reporting state, inverters seen today and the partial-poll share."""
     r, s = _tables(spark, base, "solar_readings", "sites")
     return live.fleet_health(r, s, as_of, tz)
+
+
+def export_chart_json(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ, out=None):
+    """Export today's per-inverter PV chart as JSON documents per site and inverter.
+
+    Returns the written documents read back: site_name and the document text.
+    """
+    from pvfleet.session import work_dir
+    from pvfleet.sources.sinks import export_json
+
+    (r,) = _tables(spark, base, "solar_readings")
+    path = out or work_dir(spark, "chart-json")
+    export_json(series.pv_by_inverter(r, as_of, tz), ["inverter_name"], "minute", path)
+    return spark.read.text(path).select("site_name", F.col("value").alias("document"))
