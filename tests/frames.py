@@ -7,7 +7,9 @@ import decimal
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 from pvfleet.schemas import TABLES
 
@@ -33,11 +35,14 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
+    if isinstance(v, Row):
+        return {k: _norm_value(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm_value(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm_value(x) for x in v]
+    if isinstance(v, np.generic):
+        return v.item()
     return v
 
 
@@ -49,7 +54,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else (repr(v) if isinstance(v, (list, dict)) else v)) for v in row)
 
 
 def _close(a, b, tol=1e-6):
