@@ -40,7 +40,8 @@ INT_FIELDS = [
 
 THERMOMETER = "\U0001f321️"
 QUESTION = "❓"
-OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A zone offset after a time of day ("...T05:50+02:00", "...T05:50Z"); a bare date has none.
+OFFSET_SUFFIX = r"[T ][0-9]{2}:[0-9]{2}.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def parse_local_iso(text: Column, tz: str = DEFAULT_TZ) -> Column:

@@ -173,3 +173,9 @@ def test_flow_state_thresholds(spark):
         rules.direction(-F.col("batt_w")), F.col("solar_w") > 50, F.col("load_w") > 50,
     ).collect()[0]
     assert tuple(row) == ("Idle", "Charging", "slow", "fwd", True, False)
+
+
+def test_sunrise_date_only_is_local_midnight(spark):
+    (row,) = parse_weather(spark, json.dumps({"current": {}, "daily": {"sunrise": ["2024-02-10"], "sunset": [""]}}))
+    assert row["sunrise"] == datetime(2024, 2, 9, 22, 0)
+    assert row["sunset"] is None
