@@ -93,9 +93,14 @@ def duplicate_report(r: DataFrame) -> DataFrame:
 
     A twin group is a (time, inverter_name) key with two or more distinct rows.
     """
-    distinct_rows = r.select(*READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count("*").alias("n"))
-    per_key = distinct_rows.groupBy("site_name", "inverter_name", "time").agg(
-        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeats"), F.count("*").alias("variants")
+    counted = r.select(*READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count("*").alias("copies"))
+    return duplicate_report_from_counts(counted)
+
+
+def duplicate_report_from_counts(counted: DataFrame) -> DataFrame:
+    """The duplicate report from distinct rows with their number of ``copies``."""
+    per_key = counted.groupBy("site_name", "inverter_name", "time").agg(
+        F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeats"), F.count("*").alias("variants")
     )
     return per_key.groupBy("site_name").agg(
         F.sum("rows").alias("rows"),
