@@ -131,14 +131,17 @@ def validate_sites(sites: DataFrame, changes: DataFrame) -> DataFrame:
     the registry or an earlier candidate (by changed_at, then change_id) has it.
     """
     cand = _distinct_changes(changes, "insert")
-    earlier = Window.partitionBy("site_name").orderBy("changed_at", "change_id")
+    # The first candidate per name comes from a partially aggregated min, so a
+    # name proposed very often is not ranked inside one task.
+    order = F.struct("changed_at", "change_id")
+    first = cand.groupBy("site_name").agg(F.min(order).alias("_first"))
     existing = sites.select("site_name").distinct().withColumn("_exists", F.lit(True))
-    c = cand.withColumn("_rank", F.row_number().over(earlier)).join(existing, "site_name", "left")
+    c = cand.join(first, "site_name", "left").join(existing, "site_name", "left")
     reason = (
         F.when(F.col("display_name").isNull(), "missing display_name")
         .when(F.col("source_type").isNull(), "missing source_type")
         .when(~F.col("source_type").isin(*VENDORS), "bad source_type")
-        .when(F.col("_exists").isNotNull() | (F.col("_rank") > 1), "duplicate site_name")
+        .when(F.col("_exists").isNotNull() | (order != F.col("_first")), "duplicate site_name")
     )
     return c.select("change_id", "site_name", reason.isNull().alias("valid"), reason.alias("reason"))
 
