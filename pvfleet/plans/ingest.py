@@ -87,14 +87,15 @@ def ingest_cloud_polls(spark, base, readings_table=None, rejects_table=None, tz=
     return write_readings(spark, cloud_register(responses, sites, plants), "cloud-ingest", readings_table, rejects_table, tz)
 
 
-def union_sources(spark, base, tz=DEFAULT_TZ):
+def union_sources(spark, base, readings_table=None, rejects_table=None, tz=DEFAULT_TZ):
     """Readings from both vendors as one bag, each row tagged by its source.
 
-    Both ingests run once and their accepted rows are unioned; nothing is merged.
+    Both vendors' conformed rows are unioned before the one staged write, so a
+    single job runs the two branches side by side; nothing is merged.
     """
-    deye = ingest_register_polls(spark, base, tz=tz)
-    sun = ingest_cloud_polls(spark, base, tz=tz)
-    return deye.unionByName(sun, allowMissingColumns=True).select(*READING_COLUMNS)
+    polls, responses, sites, rmap, plants = _read(spark, base, "register_polls", "cloud_responses", "sites", "register_map", "cloud_plants")
+    both = register_readings(polls, sites, rmap).unionByName(cloud_register(responses, sites, plants), allowMissingColumns=True)
+    return write_readings(spark, both, "union-ingest", readings_table, rejects_table, tz)
 
 
 def decode_registers(spark, base):
