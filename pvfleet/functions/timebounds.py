@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TZ = "Africa/Johannesburg"
@@ -75,6 +75,27 @@ class Bounds:
             cond = (c >= F.lit(self.lo) if self.lo_inclusive else c > F.lit(self.lo)) & cond
         return cond
 
+    def dates(self, col: str | Column = "local_date") -> Column:
+        """A ``local_date`` range holding every row inside the bounds, whatever zone wrote it.
+
+        A local date is within one day of the UTC date (offsets stay under 24
+        hours), so one day of slack on each side keeps every matching row; the
+        range only serves to skip whole date partitions.
+        """
+        c = F.col(col) if isinstance(col, str) else col
+        cond = c <= F.lit(self.hi.date() + timedelta(days=1))
+        if self.lo is not None:
+            cond = (c >= F.lit(self.lo.date() - timedelta(days=1))) & cond
+        return cond
+
+
+def restrict(df: DataFrame, bounds: Bounds, col: str = "time", date_col: str = "local_date") -> DataFrame:
+    """Rows of ``df`` inside ``bounds``; a table partitioned by ``date_col`` is also pruned by date."""
+    cond = bounds.predicate(col)
+    if date_col in df.columns:
+        cond = cond & bounds.dates(date_col)
+    return df.filter(cond)
+
 
 def scope_bounds(scope: str, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> Bounds:
     """Bounds of one of the five dashboard scopes ending at ``as_of``.

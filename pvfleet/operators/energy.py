@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvfleet.functions import rules
-from pvfleet.functions.timebounds import DEFAULT_TZ, local_date_col, local_day, scope_bounds
+from pvfleet.functions.timebounds import DEFAULT_TZ, local_date_col, local_day, restrict, scope_bounds
 from pvfleet.operators.readings import end_of_day
 
 COUNTERS = [
@@ -36,7 +36,7 @@ def daily_energy(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, days
     Rows without a PV counter are dropped before each inverter's last row of the
     day is picked.
     """
-    rows = r.filter(scope_bounds("fortnight", as_of, tz, days).predicate("time")).filter(
+    rows = restrict(r, scope_bounds("fortnight", as_of, tz, days)).filter(
         F.col("daily_pv_energy").isNotNull()
     )
     rows = rows.select("time", "site_name", "inverter_name", *COUNTERS, "grid_power", "load_power", "battery_power")
@@ -103,7 +103,7 @@ def tariff_cost(daily: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 def month_pv(r: DataFrame, sites: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per enabled site, this local month's PV: the sum of each inverter's end-of-day counters."""
-    rows = r.filter(scope_bounds("month", as_of, tz).predicate("time")).filter(F.col("daily_pv_energy") > 0)
+    rows = restrict(r, scope_bounds("month", as_of, tz)).filter(F.col("daily_pv_energy") > 0)
     rows = rows.select("time", "site_name", "inverter_name", "daily_pv_energy", "grid_power", "load_power", "battery_power")
     last = end_of_day(rows, None, tz)
     total = last.groupBy("site_name").agg(F.sum("daily_pv_energy").alias("_pv"))
@@ -118,7 +118,7 @@ def month_grid(r: DataFrame, sites: DataFrame, as_of: str | datetime, tz: str =
     There is no 01:00 guard, so a counter that restarts late can carry the
     previous day's total into a new date.
     """
-    rows = r.filter(scope_bounds("month", as_of, tz).predicate("time")).filter(
+    rows = restrict(r, scope_bounds("month", as_of, tz)).filter(
         F.col("daily_grid_import").between(0.01, 9000)
     )
     per_day = (

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvfleet.functions import rules
-from pvfleet.functions.timebounds import DEFAULT_TZ, instant, local_hour_col, scope_bounds
+from pvfleet.functions.timebounds import DEFAULT_TZ, instant, local_hour_col, restrict, scope_bounds
 from pvfleet.operators.energy import enabled_sites
 from pvfleet.operators.readings import latest_per_inverter, pv_total
 
@@ -54,7 +54,7 @@ def live_flow(r: DataFrame, sites: DataFrame, as_of: str | datetime) -> DataFram
     temperatures, voltages and frequency are averaged. A site with nothing recent
     gets zeros and a NULL ``last_poll``.
     """
-    rows = r.filter(scope_bounds("live", as_of).predicate("time")).select(*LIVE_COLUMNS)
+    rows = restrict(r, scope_bounds("live", as_of)).select(*LIVE_COLUMNS)
     newest = latest_per_inverter(rows)
     flow = newest.groupBy("site_name").agg(
         F.sum(pv_total()).alias("_pv"),
@@ -111,7 +111,7 @@ def today_counters(r: DataFrame, sites: DataFrame, as_of: str | datetime, tz: st
     Load is the largest among inverters that import, else the largest overall.
     """
     rows = (
-        r.filter(scope_bounds("settled", as_of, tz).predicate("time"))
+        restrict(r, scope_bounds("settled", as_of, tz))
         .filter((F.col("daily_load_energy") > 0) & (F.col("daily_load_energy") < 200))
         .select(
             "time",

@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pvfleet.functions.timebounds import DEFAULT_TZ, instant, local_date_col, scope_bounds
+from pvfleet.functions.timebounds import DEFAULT_TZ, local_date_col, restrict, scope_bounds
 from pvfleet.schemas import READING_COLUMNS
 
 # Order of precedence when two readings of one inverter share a time.
@@ -26,7 +26,7 @@ TIE_BREAK = ("grid_power", "load_power", "battery_power")
 
 def time_scope(r: DataFrame, scope: str, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> DataFrame:
     """Rows of one dashboard scope ending at ``as_of`` (see :func:`scope_bounds`)."""
-    return r.filter(scope_bounds(scope, as_of, tz, days).predicate("time"))
+    return restrict(r, scope_bounds(scope, as_of, tz, days))
 
 
 def like_to_regex(pattern: str) -> str:
@@ -68,7 +68,7 @@ def _newest(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
 def latest_per_inverter(r: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
     """The newest whole row of each (site_name, inverter_name) at or before ``as_of``."""
     if as_of is not None:
-        r = r.filter(F.col("time") <= F.lit(instant(as_of)))
+        r = restrict(r, scope_bounds("all", as_of))
     cols = [c for c in r.columns]
     return _newest(r, ["site_name", "inverter_name"], cols)
 
@@ -76,9 +76,9 @@ def latest_per_inverter(r: DataFrame, as_of: str | datetime | None = None) -> Da
 def end_of_day(r: DataFrame, as_of: str | datetime | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
     """The newest whole row of each inverter per local date, plus ``local_date``."""
     if as_of is not None:
-        r = r.filter(F.col("time") <= F.lit(instant(as_of)))
-    if "local_date" not in r.columns:
-        r = r.withColumn("local_date", local_date_col("time", tz))
+        r = restrict(r, scope_bounds("all", as_of))
+    # Always the date in ``tz``: a partition folder's date may come from another zone.
+    r = r.withColumn("local_date", local_date_col("time", tz))
     cols = [c for c in r.columns]
     return _newest(r, ["site_name", "inverter_name", "local_date"], cols)
 

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvfleet.functions.timebounds import DEFAULT_TZ, local_midnight, minute_col, scope_bounds
+from pvfleet.functions.timebounds import DEFAULT_TZ, local_midnight, minute_col, restrict, scope_bounds
 from pvfleet.operators.energy import enabled_sites
 from pvfleet.operators.readings import pv_total
 
@@ -22,7 +22,7 @@ ROLLUP_DOUBLE = ["pv_w", "load_w", "batt_w", "grid_w", "grid_pos_w", "soc_sum",
 
 def rollup(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, scope: str = "today") -> DataFrame:
     """Per (site, inverter, minute) of the scope: row count and exact decimal means and sums."""
-    rows = r.filter(scope_bounds(scope, as_of, tz).predicate("time"))
+    rows = restrict(r, scope_bounds(scope, as_of, tz))
     grid = F.col("grid_power")
     return (
         rows.select(
