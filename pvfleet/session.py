@@ -27,8 +27,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once per context, for the pandas-backed operators.
 
-    A deployment that already ships it (``--py-files`` or an installed wheel)
-    can set ``pvfleet.shipped=true`` to skip this.
+    The archive holds only source files. It is built on the driver's own disk
+    and Spark's file server hands it to every executor, just as ``--py-files``
+    does; no job data or checkpoint goes there. A deployment that already
+    ships the package (``--py-files`` or an installed wheel) can set
+    ``pvfleet.shipped=true`` to skip this.
     """
     sc = spark.sparkContext
     if getattr(sc, "_pvfleet_shipped", False) or spark.conf.get("pvfleet.shipped", "false") == "true":
