@@ -30,17 +30,41 @@ def enabled_sites(sites: DataFrame) -> DataFrame:
     return sites.filter(F.col("enabled")).select("site_name")
 
 
-def daily_energy(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> DataFrame:
-    """Per site and local day of the rolling window: PV, load, grid, charge and discharge.
+def day_end_counters(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> DataFrame:
+    """Per inverter and local day of the rolling window: the counters of its last row of the day.
 
-    Rows without a PV counter are dropped before each inverter's last row of the
-    day is picked.
+    Rows without a PV counter are dropped before the last row is picked, so a
+    day's figures all come from one reading. Output: site_name, inverter_name,
+    local_date and the five day counters.
     """
     rows = restrict(r, scope_bounds("fortnight", as_of, tz, days)).filter(
         F.col("daily_pv_energy").isNotNull()
     )
     rows = rows.select("time", "site_name", "inverter_name", *COUNTERS, "grid_power", "load_power", "battery_power")
-    last = end_of_day(rows, None, tz)
+    return end_of_day(rows, None, tz).select("site_name", "inverter_name", "local_date", *COUNTERS)
+
+
+def daily_energy_by_inverter(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> DataFrame:
+    """Per site, inverter and local day: the day-end counters the site totals are built from."""
+    return day_end_counters(r, as_of, tz, days).select(
+        "site_name",
+        "inverter_name",
+        F.date_format("local_date", "yyyy-MM-dd").alias("day"),
+        F.col("daily_pv_energy").alias("pv"),
+        F.col("daily_load_energy").alias("load"),
+        F.col("daily_grid_import").alias("grid"),
+        F.col("daily_battery_charge").alias("chg"),
+        F.col("daily_battery_discharge").alias("dis"),
+    )
+
+
+def daily_energy(r: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, days: int = 14) -> DataFrame:
+    """Per site and local day of the rolling window: PV, load, grid, charge and discharge.
+
+    PV and battery energy add across the inverters' day-end counters; load and
+    grid import are metered once per site and take the largest.
+    """
+    last = day_end_counters(r, as_of, tz, days)
     return (
         last.groupBy("site_name", "local_date")
         .agg(

@@ -63,6 +63,12 @@ def daily_energy(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ, days=14):
     return energy.daily_energy(r, as_of, tz, days)
 
 
+def daily_energy_by_inverter(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ, days=14):
+    """Per site, inverter and local day: the day-end counters behind the daily energy table."""
+    (r,) = _tables(spark, base, "solar_readings")
+    return energy.daily_energy_by_inverter(r, as_of, tz, days)
+
+
 def recent_days(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ, n=7):
     """The last ``n`` days of the daily energy table per site, today flagged in progress."""
     (r,) = _tables(spark, base, "solar_readings")

@@ -89,3 +89,15 @@ def test_evolve_schema_is_idempotent(spark, sf001):
     assert once.schema == twice.schema
     assert {"latitude", "longitude"} <= set(once.columns)
     assert_same(twice, once.toPandas())
+
+
+def test_daily_energy_is_built_from_the_per_inverter_counters(solar):
+    per_inverter = energy.daily_energy_by_inverter(solar, SNAPSHOT_AS_OF)
+    rebuilt = per_inverter.groupBy("site_name", "day").agg(
+        F.sum("pv").alias("pv"),
+        F.max("load").alias("load"),
+        F.max("grid").alias("grid"),
+        F.sum("chg").alias("chg"),
+        F.sum("dis").alias("dis"),
+    )
+    assert_same(energy.daily_energy(solar, SNAPSHOT_AS_OF), rebuilt.toPandas())
