@@ -102,27 +102,46 @@ def recent_days(daily: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, n
     )
 
 
-def tariff_cost(daily: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Cost of each daily load under every tariff: one output row per (site, day, tariff).
+def price_under_every_tariff(df: DataFrame, keys: list[str], tariffs: DataFrame, floor: bool = False) -> DataFrame:
+    """Cost of each row's ``kwh`` under every tariff: one output row per (keys..., tariff).
 
     Each tariff becomes one literal cost expression; ``stack`` turns the
-    per-tariff columns into rows, so pricing is a narrow projection.
+    per-tariff columns into rows, so pricing is a narrow projection. With
+    ``floor`` a negative cost becomes 0.
     """
     blocks = rules.tariff_blocks(tariffs)
     names = sorted(blocks)
-    kwh = F.col("load")
-    priced = daily.select(
-        "site_name",
-        "day",
-        F.col("load").alias("kwh"),
-        *[rules.block_cost(kwh, blocks[name]).cast("double").alias(f"_cost_{i}") for i, name in enumerate(names)],
-    )
+    kwh = F.col("kwh")
+    zero = F.lit(0).cast("decimal(1,0)")
+
+    def cost(name):
+        c = rules.block_cost(kwh, blocks[name])
+        return F.greatest(zero, c) if floor else c
+
+    priced = df.select(*keys, "kwh", *[cost(name).cast("double").alias(f"_cost_{i}") for i, name in enumerate(names)])
     if not names:
-        return priced.select("site_name", "day", F.lit(None).cast("string").alias("tariff"), "kwh", F.lit(None).cast("double").alias("cost")).limit(0)
+        return priced.select(*keys, F.lit(None).cast("string").alias("tariff"), "kwh", F.lit(None).cast("double").alias("cost")).limit(0)
     args = ", ".join(f"'{name.replace(chr(39), chr(39) * 2)}', _cost_{i}" for i, name in enumerate(names))
-    return priced.selectExpr("site_name", "day", "kwh", f"stack({len(names)}, {args}) as (tariff, cost)").select(
-        "site_name", "day", "tariff", "kwh", "cost"
+    return priced.selectExpr(*keys, "kwh", f"stack({len(names)}, {args}) as (tariff, cost)").select(*keys, "tariff", "kwh", "cost")
+
+
+def tariff_cost(daily: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Cost of each daily load under every tariff: one output row per (site, day, tariff)."""
+    return price_under_every_tariff(daily.select("site_name", "day", F.col("load").alias("kwh")), ["site_name", "day"], tariffs)
+
+
+def tariff_month_bill(r: DataFrame, sites: DataFrame, tariffs: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per enabled site and tariff: this local month's grid-import bill, floored at 0.
+
+    The kWh is the monthly grid figure rounded to one place, as the monthly
+    statement prices it; every tariff of the table is applied to it.
+    """
+    month = local_day(as_of, tz).strftime("%Y-%m")
+    grid = month_grid(r, sites, as_of, tz).select(
+        "site_name", F.lit(month).alias("month"), F.col("month_grid_kwh").cast("decimal(12,1)").alias("kwh")
     )
+    bills = price_under_every_tariff(grid, ["site_name", "month"], tariffs, floor=True)
+    return bills.select("site_name", "month", "tariff", F.col("kwh").cast("double").alias("grid_kwh"), F.col("cost").alias("bill_r"))
 
 
 def month_pv(r: DataFrame, sites: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -81,6 +81,12 @@ def tariff_cost(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     return energy.tariff_cost(energy.daily_energy(r, as_of, tz), t)
 
 
+def tariff_month_bill(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
+    """This local month's grid-import bill per enabled site under every tariff."""
+    r, s, t = _tables(spark, base, "solar_readings", "sites", "tariff_blocks")
+    return energy.tariff_month_bill(r, s, t, as_of, tz)
+
+
 def month_pv(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     """This local month's PV energy per enabled site."""
     r, s = _tables(spark, base, "solar_readings", "sites")

@@ -101,3 +101,10 @@ def test_daily_energy_is_built_from_the_per_inverter_counters(solar):
         F.sum("dis").alias("dis"),
     )
     assert_same(energy.daily_energy(solar, SNAPSHOT_AS_OF), rebuilt.toPandas())
+
+
+def test_block_month_bill_equals_the_statement_grid_cost(spark, sf001, solar, tariffs):
+    sites = read_table(spark, sf001, "sites")
+    bills = energy.tariff_month_bill(solar, sites, tariffs, SNAPSHOT_AS_OF).filter(F.col("tariff") == "block")
+    statement = energy.monthly_statement(solar, sites, tariffs, SNAPSHOT_AS_OF, tariff="block")
+    assert_same(bills.select("site_name", "grid_kwh", "bill_r"), statement.select("site_name", "month_grid_kwh", "grid_cost_r").toPandas().set_axis(["site_name", "grid_kwh", "bill_r"], axis=1))
