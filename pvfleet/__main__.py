@@ -1,6 +1,6 @@
 """Run one job over a tables folder and write its result.
 
-    spark-submit --py-files pvfleet.zip -m pvfleet daily_energy /data/fleet /data/out/daily --as-of "2024-02-10 10:30:00"
+    spark-submit --py-files pvfleet.zip pvfleet/__main__.py daily_energy /data/fleet /data/out/daily --as-of "2024-02-10 10:30:00"
     python -m pvfleet list
 
 Under ``spark-submit`` the job uses the session the cluster configures; with
