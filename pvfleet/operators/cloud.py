@@ -28,6 +28,33 @@ def _data_text() -> Column:
     return F.when((F.col("status") == 200) & ~J.is_null_or_missing(data), F.to_json(data))
 
 
+def _failed() -> Column:
+    """A poll fails when any response has a status other than 200 or 404, or none."""
+    return F.max(F.when(F.col("status").isNull() | ~F.col("status").isin(*OK_STATUSES), 1).otherwise(0))
+
+
+def poll_keys(responses: DataFrame) -> DataFrame:
+    """The kept polls (poll_id, time, site_name, inverter_sn) from the responses' small columns.
+
+    Same polls, times and identities as :func:`assemble_cloud_poll`, without
+    reading any payload; repeated responses change none of these values.
+    """
+    r = responses.select("poll_id", "time", "site_name", "inverter_sn", "status")
+    polls = r.groupBy("poll_id").agg(
+        _failed().alias("_failed"),
+        F.max("time").alias("time"),
+        F.min("site_name").alias("site_name"),
+        F.min("inverter_sn").alias("inverter_sn"),
+    )
+    return polls.filter(F.col("_failed") == 0).drop("_failed")
+
+
+def poll_numbers(responses: DataFrame, every: int = TEMPERATURE_EVERY) -> DataFrame:
+    """Each kept poll's number per inverter in time order, and whether it carries temperatures."""
+    numbered = sequence_number(poll_keys(responses), ["site_name", "inverter_sn"], ["time", "poll_id"], "poll_number")
+    return numbered.select("poll_id", "poll_number", (((F.col("poll_number") - 1) % every) == 0).alias("temp_poll"))
+
+
 def assemble_cloud_poll(responses: DataFrame) -> DataFrame:
     """One row per cloud poll with every endpoint's payload, dropping polls with a failed call.
 
@@ -35,9 +62,8 @@ def assemble_cloud_poll(responses: DataFrame) -> DataFrame:
     Exact repeated responses count once.
     """
     r = responses.distinct().withColumn("_data", _data_text())
-    failed = F.max(F.when(F.col("status").isNull() | ~F.col("status").isin(*OK_STATUSES), 1).otherwise(0))
     polls = r.groupBy("poll_id").agg(
-        failed.alias("_failed"),
+        _failed().alias("_failed"),
         F.max("time").alias("time"),
         F.min("site_name").alias("site_name"),
         F.min("inverter_sn").alias("inverter_sn"),
@@ -272,12 +298,18 @@ def cloud_readings(responses: DataFrame, sites: DataFrame, plants: DataFrame) ->
     Polls of serials the registry does not resolve for an enabled cloud site are dropped.
     """
     polls = assemble_cloud_poll(responses)
-    cadence = temperature_cadence(polls).select(
-        "poll_id", F.col("dc_temp").alias("cadence_dc_temp"), F.col("inverter_temp").alias("cadence_inverter_temp")
-    )
+    # Numbering reads only the small columns, so payloads are assembled once.
+    numbers = poll_numbers(responses)
     names = resolve_cloud_inverters(sites, plants).select("site_name", "inverter_sn", "inverter_name")
     names = names.groupBy("site_name", "inverter_sn").agg(F.min("inverter_name").alias("inverter_name"))
-    joined = polls.join(names, ["site_name", "inverter_sn"]).join(cadence, "poll_id", "left")
+    joined = polls.join(names, ["site_name", "inverter_sn"]).join(numbers, "poll_id", "left")
+    temp_poll = F.coalesce(F.col("temp_poll"), F.lit(False))
+    joined = joined.withColumns(
+        {
+            "cadence_dc_temp": F.when(temp_poll, last_positive(F.col("dc_temp"))),
+            "cadence_inverter_temp": F.when(temp_poll, F.coalesce(last_positive(F.col("temp")), last_positive(F.col("ac_temp")))),
+        }
+    ).drop("poll_number", "temp_poll")
     rows = normalise_cloud(joined).withColumns(
         {
             "source_type": F.lit("sunsynk"),
