@@ -179,3 +179,18 @@ def test_sunrise_date_only_is_local_midnight(spark):
     (row,) = parse_weather(spark, json.dumps({"current": {}, "daily": {"sunrise": ["2024-02-10"], "sunset": [""]}}))
     assert row["sunrise"] == datetime(2024, 2, 9, 22, 0)
     assert row["sunset"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_poll_keys_match_the_assembled_polls(spark, folder):
+    import os
+
+    from pvfleet.sources.tables import read_table
+    from tests.conftest import data_root
+    from tests.frames import assert_same
+
+    responses = read_table(spark, os.path.join(data_root(), folder), "cloud_responses")
+    keys = ["poll_id", "time", "site_name", "inverter_sn"]
+    assert_same(cloud.poll_keys(responses).select(*keys), cloud.assemble_cloud_poll(responses).select(*keys).toPandas())
+    numbered = cloud.temperature_cadence(cloud.assemble_cloud_poll(responses)).select("poll_id", "poll_number", "temp_poll")
+    assert_same(cloud.poll_numbers(responses), numbered.toPandas())
