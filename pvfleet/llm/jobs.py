@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pvfleet.llm.language import fold, identify_language, learn_dictionaries
+from pvfleet.llm.personal_data import KINDS, find_personal_data
+from pvfleet.llm.quality import judge_quality, learn_rules
 from pvfleet.llm.shingle_join import jaccard_groups
+from pvfleet.llm.toxicity import learn_toxicity, score_toxicity
 from pvfleet.llm.vector_links import link_vectors
 
 
@@ -20,3 +25,45 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 def near_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Embeddings with a cosine of 0.93 or more to another one of the same label, and their groups."""
     return link_vectors(_table(spark, base, "embeddings"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    ``held_out`` marks the quarter whose language labels were not used.
+    """
+    docs = _table(spark, base, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify_language(docs, learn_dictionaries(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels.
+
+    ``held_out`` marks the fifth of the documents whose labels were not used.
+    """
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    found = score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the fixed forms."""
+    found = find_personal_data(_table(spark, base, "documents"))
+    fixed = F.filter("spans", lambda s: s.kind < len(KINDS) - 1)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:-1])]
+    return found.select("doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of every document's text and whether learned quality rules keep it."""
+    docs = _table(spark, base, "documents")
+    return judge_quality(docs, learn_rules(docs, _table(spark, base, "labels")))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*[F.lit(k) for k in KINDS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")

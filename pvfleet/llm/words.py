@@ -56,20 +56,22 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(column: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word and the bounds of each row's words.
+def word_hashes(
+    column: pa.Array, breaks: np.ndarray = SPACES, head: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, with A-Z lower-cased, and the bounds of each row's words.
 
-    Words are runs of bytes other than ASCII white space. ``fold`` lower-cases A-Z.
+    Words are runs of bytes not in ``breaks``: ASCII white space, if not given.
+    With ``head``, only that many bytes of each word are hashed.
     """
     data, bounds = text_buffer(column)
     first, last = int(bounds[0]), int(bounds[-1])
-    table = _FOLDED if fold else _VALUES
     opens = np.zeros(PIECE * 2, bool)
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     while first < last:
-        end = _cut(data, bounds, first, last)
+        end = _cut(data, bounds, breaks, first, last)
         b = data[first:end]
-        word = ~SPACES[b]
+        word = ~breaks[b]
         if len(opens) < len(b) + 1:
             opens = np.zeros(len(b) + 1, bool)
         opens[: len(b) + 1] = False
@@ -81,23 +83,25 @@ def word_hashes(column: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.nda
         ends = word.copy()
         ends[:-1] &= ~word[1:] | opens[1 : len(b)]
         s, e = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+        if head:
+            e = np.minimum(e, s + head)
         forward, back = _powers(len(b) + 1)
         sums = np.zeros(len(b) + 1, np.uint64)
-        np.cumsum(table[b] * forward[: len(b)], out=sums[1:])
+        np.cumsum(_FOLDED[b] * forward[: len(b)], out=sums[1:])
         hashes.append(mix((sums[e] - sums[s]) * back[s] + (e - s).astype(np.uint64)))
         places.append(s + first)
         first = end
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), bounds)
 
 
-def _cut(data: np.ndarray, bounds: np.ndarray, first: int, last: int) -> int:
+def _cut(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray, first: int, last: int) -> int:
     """The end of the piece that begins at ``first``: never inside a word."""
     at = first + PIECE
     if at >= last:
         return last
     row = int(bounds[np.searchsorted(bounds, at)])
     while at < row:
-        space = SPACES[data[at : min(at + 4096, row)]]
+        space = breaks[data[at : min(at + 4096, row)]]
         if space.any():
             return at + int(space.argmax())
         at += 4096
