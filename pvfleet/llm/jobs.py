@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.llm.language import fold, identify_language, learn_dictionaries
+from pvfleet.llm.labelled_pages import labelled_pages
+from pvfleet.llm.main_text import extract_main_text, train
+from pvfleet.llm.mixing import mix_sources
 from pvfleet.llm.personal_data import KINDS, find_personal_data
+from pvfleet.llm.pieces import encode_pieces, model_content
 from pvfleet.llm.quality import judge_quality, learn_rules
 from pvfleet.llm.shingle_join import jaccard_groups
 from pvfleet.llm.toxicity import learn_toxicity, score_toxicity
@@ -63,6 +67,27 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return judge_quality(docs, learn_rules(docs, _table(spark, base, "labels")))
 
 
+def source_tree() -> dict[str, Column]:
+    """Domains, languages and sources of the documents; sources are spread over four domains by hash."""
+    domain = F.format_string("domain%d", F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(4)))
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How often each document is taken when half of all tokens are spread evenly over the source tree."""
+    return mix_sources(_table(spark, base, "documents"), source_tree())
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, base, "pages"), train(labelled_pages()), ["page_id", "url"])
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, with a check that they give the text back."""
+    return encode_pieces(_table(spark, base, "documents"), model_content())
+
+
 def _listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
