@@ -74,10 +74,14 @@ def assemble_cloud_poll(responses: DataFrame) -> DataFrame:
 
 
 def last_positive(payload: Column) -> Column:
-    """The last record value above 0, by position, in the first series of a day history."""
+    """The last record value above 0, by position, in the first series of a day history.
+
+    Only finite numbers and strings that hold one count.
+    """
     records = F.try_variant_get(J.parse(payload), "$.infos[0].records", "array<variant>")
-    values = F.transform(records, lambda rec: F.try_variant_get(rec, "$.value", "double"))
-    return F.try_element_at(F.filter(values, lambda x: x > 0), F.lit(-1))
+    kind = lambda rec: F.schema_of_variant(F.try_variant_get(rec, "$.value", "variant"))
+    values = F.transform(records, lambda rec: F.when(kind(rec) != "BOOLEAN", F.try_variant_get(rec, "$.value", "double")))
+    return F.try_element_at(F.filter(values, lambda x: (x > 0) & (x < float("inf"))), F.lit(-1))
 
 
 def last_positive_temperature(responses: DataFrame) -> DataFrame:

@@ -40,11 +40,11 @@ LIVE_COLUMNS = [
 
 
 def _round_int(c: Column) -> Column:
-    return F.coalesce(F.round(c, 0), F.lit(0)).cast("int")
+    return F.coalesce(F.round(c, 0), F.lit(0)).try_cast("int")
 
 
 def _round_avg(c: Column, places: int, precision: int) -> Column:
-    return F.coalesce(F.round(F.avg(c), places), F.lit(0)).cast(f"decimal({precision},{places})")
+    return F.coalesce(F.round(F.avg(c), places), F.lit(0)).try_cast(f"decimal({precision},{places})")
 
 
 def live_flow(r: DataFrame, sites: DataFrame, as_of: str | datetime) -> DataFrame:
@@ -52,7 +52,7 @@ def live_flow(r: DataFrame, sites: DataFrame, as_of: str | datetime) -> DataFram
 
     Sums of PV, battery, grid and load power are rounded to whole watts; charge,
     temperatures, voltages and frequency are averaged. A site with nothing recent
-    gets zeros and a NULL ``last_poll``.
+    gets zeros and a NULL ``last_poll``; a figure too large for its column is NULL.
     """
     rows = restrict(r, scope_bounds("live", as_of)).select(*LIVE_COLUMNS)
     newest = latest_per_inverter(rows)

@@ -40,7 +40,7 @@ def like_to_regex(pattern: str) -> str:
             parts.append(".")
         else:
             parts.append(re.escape(ch))
-    return "(?isu)^" + "".join(parts) + "$"
+    return "(?isu)^" + "".join(parts) + r"\z"
 
 
 def site_match(pattern: str | None, col: str = "site_name") -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF
 from pvfleet.operators import energy, live, readings, series
+from pvfleet.schemas import READING_COLUMNS
 from pvfleet.session import prepare
 from pvfleet.sources.tables import read_table
 
@@ -27,19 +28,19 @@ def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 def time_scope(spark, base, as_of=SNAPSHOT_AS_OF, scope="today", tz=DEFAULT_TZ):
     """Readings of one dashboard scope ending at ``as_of``."""
     (r,) = _tables(spark, base, "solar_readings")
-    return readings.time_scope(r, scope, as_of, tz)
+    return readings.time_scope(r, scope, as_of, tz).select(*READING_COLUMNS)
 
 
 def site_filter(spark, base, pattern="%"):
     """Readings of the sites whose name matches a LIKE pattern, ignoring case."""
     (r,) = _tables(spark, base, "solar_readings")
-    return readings.site_filter(r, pattern)
+    return readings.site_filter(r, pattern).select(*READING_COLUMNS)
 
 
 def latest_per_inverter(spark, base, as_of=SNAPSHOT_AS_OF):
     """The newest whole reading of each inverter at or before ``as_of``."""
     (r,) = _tables(spark, base, "solar_readings")
-    return readings.latest_per_inverter(r, as_of)
+    return readings.latest_per_inverter(r, as_of).select(*READING_COLUMNS)
 
 
 def end_of_day(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
@@ -266,4 +267,4 @@ def export_chart_json(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ, out=None
     (r,) = _tables(spark, base, "solar_readings")
     path = out or work_dir(spark, "chart-json")
     export_json(series.pv_by_inverter(r, as_of, tz), ["inverter_name"], "minute", path)
-    return spark.read.text(path).select("site_name", F.col("value").alias("document"))
+    return spark.read.schema("value string, site_name string").text(path).select("site_name", F.col("value").alias("document"))
