@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvfleet.llm.components import connected_components, forest
@@ -29,8 +29,8 @@ from pvfleet.llm.staging import bit_set, block_pairs, in_bit_set, list_rows, run
 from pvfleet.llm.words import mix, shingle_hashes, slices, word_hashes
 from pvfleet.session import prepare
 
-#: Shingles in this many sets are frequent; they come last in the order.
-FREQUENT = 16
+#: Shingles in this many documents are frequent; they come last in the order.
+FREQUENT = 2
 #: Rows of a block, so that two blocks meet in one task.
 BLOCK = 128
 #: Chance that a linked pair shares no key.
@@ -42,12 +42,23 @@ WIDTH = 16384
 def prefix_length(similarity: float, miss: float = MISS) -> int:
     """Shingles to index so that a linked pair lacks a common combination with a chance below ``miss``.
 
-    The order follows hashes, so differing shingles are spread evenly. Their
-    share is taken half as high again, as frequent shared shingles move back.
+    The order follows hashes, so a linked pair's differing shingles are spread
+    evenly over it. Among the first twice as many, counted for frequency, the
+    shared ones move back and only the differing ones stay in front.
     """
-    odd = min(0.6, 1.5 * (1 - similarity))
-    shrink = (odd + math.sqrt(odd * odd + 4 * odd * (1 - odd))) / 2
-    return math.ceil(math.log(miss) / math.log(shrink)) + 1
+    odd = 1 - similarity
+    shrink = (odd + math.sqrt(odd * odd + 4 * odd * similarity)) / 2
+    return math.ceil(math.log(miss) / math.log(shrink) / max(0.2, 1 - 2 * odd)) + 1
+
+
+def _needed(size: int, percent: int, length: int) -> int:
+    """Shingles of one set to index: for a small set, fewer are certain to hold a common combination.
+
+    A linked pair differs in at most ``odd`` shingles, and they can keep apart
+    no more than ``odd + 1`` common ones.
+    """
+    odd = size * (100 - percent) // percent
+    return min(length, 2 * odd + 2)
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -93,24 +104,48 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
 
 
-def _postings(docs: DataFrame, id_col: str, text_col: str, width: int, length: int, frequent: np.ndarray) -> DataFrame:
+def _postings(
+    docs: DataFrame, id_col: str, text_col: str, width: int, percent: int, length: int, frequent: np.ndarray
+) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(frequent)
+    # Linked sets lie in the same or neighbouring bands; the margin covers rounding.
+    step = 1.0001 * math.log(100 / percent)
 
     def index(batches):
         for _, sets in _sets(batches, width):
-            keys, owners = [], []
+            keys, bands, owners = [], [], []
             for tokens in sets:
                 if len(tokens) < 2:
                     continue
                 late = in_bit_set(held.value, tokens)
-                order = np.concatenate([tokens[~late][:length], tokens[late][:length]])[:length]
+                order = np.concatenate([tokens[~late][:length], tokens[late][:length]])
+                order = order[: _needed(len(tokens), percent, length)]
                 keys.append(mix(order[:-1] * np.uint64(3) + mix(order[1:])))
+                bands.append(np.full(len(order) - 1, int(math.log(len(tokens)) / step), np.int32))
                 owners.append(np.full(len(order) - 1, _identity(tokens)))
             if keys:
-                key = np.concatenate(keys).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.concatenate(owners))], ["key", "set_id"])
+                columns = np.concatenate(keys).view(np.int64), np.concatenate(bands), np.concatenate(owners)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "band", "set_id"])
 
-    return _texts(docs, id_col, text_col).mapInArrow(index, "key long, set_id long")
+    return _texts(docs, id_col, text_col).mapInArrow(index, "key long, band int, set_id long")
+
+
+def _candidates(postings: DataFrame) -> DataFrame:
+    """Links that hold together all sets which share a key and are of similar size.
+
+    For each key, the sets of a size band are tied to one of them, and these to
+    each other where bands are neighbours: a row or two for each posting,
+    however many sets have the key.
+    """
+    shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    shared = staged(postings.join(shared.select("key"), "key"), "shingle-shared-keys")
+    bands = shared.groupBy("key", "band").agg(F.min("set_id").alias("pivot"))
+    below = Window.partitionBy("key").orderBy("band")
+    steps = bands.select("pivot", F.lag("pivot").over(below).alias("other"), (F.col("band") - F.lag("band").over(below)).alias("gap"))
+    within = shared.join(bands, ["key", "band"]).select("set_id", "pivot")
+    links = within.union(steps.where("gap = 1").select("other", "pivot")).where("set_id <> pivot")
+    # All links of a set in one task contract to one there.
+    return links.repartition("set_id")
 
 
 def _tokens_of(docs: DataFrame, id_col: str, text_col: str, width: int, wanted: np.ndarray) -> DataFrame:
@@ -186,12 +221,9 @@ def jaccard_groups(
     )
     common = sets.select(F.explode("head").alias("token")).groupBy("token").count().where(F.col("count") >= FREQUENT)
     postings = staged(
-        _postings(docs, id_col, text_col, width, length, bit_set(spark, common, "token")).distinct(), "shingle-keys"
+        _postings(docs, id_col, text_col, width, percent, length, bit_set(spark, common, "token")).distinct(), "shingle-keys"
     )
-    pivots = postings.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"))
-    pivots = pivots.where("pivot < other").select("key", "pivot")
-    near = postings.join(pivots, "key").where("set_id <> pivot").select("set_id", "pivot")
-    groups = connected_components(near).select(F.col("node").alias("set_id"), "component")
+    groups = connected_components(_candidates(postings)).select(F.col("node").alias("set_id"), "component")
     groups = staged(groups.join(first, "set_id").select(F.col("first").alias("id"), "component"), "shingle-groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
     tokens = _tokens_of(docs, id_col, text_col, width, bit_set(spark, groups, "id"))
