@@ -12,54 +12,38 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table the engine will turn into literal expressions.
-MAX_LOOKUP_ROWS = 10_000
-
-
-def small_rows(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
-    """Rows of a lookup table whose size is checked first.
-
-    Lookup tables (tariff blocks, register map) are configuration: a handful of
-    rows that become literals in expressions. A table over ``max_rows`` is not a
-    lookup and is refused rather than pulled to the driver.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table has more than {max_rows} rows")
-    return rows
-
-
 # ---------------------------------------------------------------- tariffs
 
+# Holds every digit of kWh times rate times VAT, so that costs add up exactly.
+COST = "decimal(30,8)"
 
-def tariff_blocks(tariffs: DataFrame) -> dict[str, list[tuple[Decimal, Decimal | None, Decimal, Decimal]]]:
-    """Tariff name to its distinct (lo, hi, rate, vat) blocks, in ``lo`` order."""
-    out: dict[str, set] = {}
-    for row in small_rows(tariffs.select("tariff", "lo", "hi", "rate", "vat")):
-        out.setdefault(row["tariff"], set()).add((row["lo"], row["hi"], row["rate"], row["vat"]))
-    return {name: sorted(blocks, key=lambda b: b[0]) for name, blocks in out.items()}
 
+def tariff_blocks(tariffs: DataFrame) -> DataFrame:
+    """One row per tariff, with its distinct blocks as an array of (lo, hi, rate, vat)."""
+    return tariffs.groupBy("tariff").agg(F.collect_set(F.struct("lo", "hi", "rate", "vat")).alias("blocks"))
 
-def block_cost(kwh: Column, blocks) -> Column:
+
+def block_cost(kwh: Column, blocks: Column) -> Column:
     """Cost of ``kwh`` under marginal blocks: sum of rate * max(0, min(kwh, hi) - lo), times VAT.
 
     An open block has a NULL ``hi``. ``kwh <= 0`` costs 0 and a NULL ``kwh`` costs NULL.
     """
-    total = None
-    for lo, hi, rate, vat in blocks:
-        top = kwh if hi is None else F.least(kwh, F.lit(hi))
-        part = F.greatest(F.lit(Decimal(0)), top - F.lit(lo)) * F.lit(rate) * F.lit(vat)
-        total = part if total is None else total + part
-    if total is None:
-        total = F.lit(Decimal(0))
-    return F.when(kwh.isNull(), F.lit(None)).when(kwh <= 0, F.lit(Decimal(0))).otherwise(total)
+
+    def add(total, block):
+        part = F.greatest(F.lit(Decimal(0)), F.least(kwh, block["hi"]) - block["lo"])
+        return (total + part * block["rate"] * block["vat"]).cast(COST)
+
+    zero = F.lit(Decimal(0)).cast(COST)
+    return F.when(kwh.isNull(), F.lit(None)).when(kwh <= 0, zero).otherwise(F.aggregate(blocks, zero, add))
 
 
-def tariff_cost_expr(kwh: Column, tariffs: DataFrame, tariff: str) -> Column:
-    blocks = tariff_blocks(tariffs)
-    if tariff not in blocks:
-        raise ValueError(f"unknown tariff {tariff!r}; known: {sorted(blocks)}")
-    return block_cost(kwh, blocks[tariff])
+def with_tariff_costs(df: DataFrame, tariffs: DataFrame, tariff: str, kwh: dict[str, Column]) -> DataFrame:
+    """Add the cost of each kWh column under one tariff, whose blocks are looked up when the query runs."""
+    own = tariffs.where(F.col("tariff") == tariff)
+    if own.isEmpty():
+        raise ValueError(f"unknown tariff {tariff!r}")
+    looked_up = df.withColumn("_blocks", tariff_blocks(own).select("blocks").scalar())
+    return looked_up.withColumns({name: block_cost(c, F.col("_blocks")) for name, c in kwh.items()}).drop("_blocks")
 
 
 # ---------------------------------------------------------------- status
@@ -70,11 +54,33 @@ MORNING_LABELS = ("GOOD", "MODERATE", "CONSERVE POWER")
 DAY_LABELS = ("PLENTY OF POWER", "MODERATE", "CONSERVE POWER")
 
 
+# What to do about it, likewise.
+NIGHT_ADVICE = ("Sufficient charge for the night ✓", "Limit heavy appliances tonight", "Avoid high loads — battery running low")
+MORNING_ADVICE = ("Solar charging — safe to use appliances", "Wait for solar to ramp up", "Avoid heavy appliances")
+DAY_ADVICE = ("Safe to run heavy appliances ✓", "Light usage recommended", "Avoid heavy appliances")
+
+
+def _periods(hour: Column | int, solar_w: Column) -> tuple[Column, Column]:
+    """Whether it is night, and whether it is a morning with little sun yet."""
+    h = F.lit(hour) if isinstance(hour, int) else hour
+    return (h >= 18) | (h <= 5), (h >= 6) & (h <= 9) & (solar_w < 500)
+
+
+def _worded(periods: tuple[Column, Column], level: Column, night: tuple, morning: tuple, day: tuple) -> Column:
+    def pick(texts):
+        return F.when(level == "good", texts[0]).when(level == "moderate", texts[1]).otherwise(texts[2])
+
+    return F.when(periods[0], pick(night)).when(periods[1], pick(morning)).otherwise(pick(day))
+
+
+def power_advice(hour: Column | int, solar_w: Column, level: Column) -> Column:
+    """The sentence that goes with a status level at that hour."""
+    return _worded(_periods(hour, solar_w), level, NIGHT_ADVICE, MORNING_ADVICE, DAY_ADVICE)
+
+
 def power_status_cols(hour: Column | int, soc: Column, solar_w: Column) -> tuple[Column, Column]:
     """(status_level, status_label): the first matching period, then the first matching level."""
-    h = F.lit(hour) if isinstance(hour, int) else hour
-    night = (h >= 18) | (h <= 5)
-    morning = (h >= 6) & (h <= 9) & (solar_w < 500)
+    night, morning = _periods(hour, solar_w)
     level = (
         F.when(night, F.when(soc > 70, "good").when(soc > 40, "moderate").otherwise("low"))
         .when(morning, F.when(soc > 60, "good").when(soc > 30, "moderate").otherwise("low"))
@@ -84,12 +90,7 @@ def power_status_cols(hour: Column | int, soc: Column, solar_w: Column) -> tuple
             .otherwise("low")
         )
     )
-
-    def pick(labels):
-        return F.when(level == "good", labels[0]).when(level == "moderate", labels[1]).otherwise(labels[2])
-
-    label = F.when(night, pick(NIGHT_LABELS)).when(morning, pick(MORNING_LABELS)).otherwise(pick(DAY_LABELS))
-    return level, label
+    return level, _worded((night, morning), level, NIGHT_LABELS, MORNING_LABELS, DAY_LABELS)
 
 
 # ---------------------------------------------------------------- flow states

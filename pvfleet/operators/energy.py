@@ -105,24 +105,15 @@ def recent_days(daily: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ, n
 def price_under_every_tariff(df: DataFrame, keys: list[str], tariffs: DataFrame, floor: bool = False) -> DataFrame:
     """Cost of each row's ``kwh`` under every tariff: one output row per (keys..., tariff).
 
-    Each tariff becomes one literal cost expression; ``stack`` turns the
-    per-tariff columns into rows, so pricing is a narrow projection. With
-    ``floor`` a negative cost becomes 0.
+    The tariffs are one array, looked up when the query runs, so pricing is a
+    narrow projection. With ``floor`` a negative cost becomes 0.
     """
-    blocks = rules.tariff_blocks(tariffs)
-    names = sorted(blocks)
-    kwh = F.col("kwh")
-    zero = F.lit(0).cast("decimal(1,0)")
-
-    def cost(name):
-        c = rules.block_cost(kwh, blocks[name])
-        return F.greatest(zero, c) if floor else c
-
-    priced = df.select(*keys, "kwh", *[cost(name).cast("double").alias(f"_cost_{i}") for i, name in enumerate(names)])
-    if not names:
-        return priced.select(*keys, F.lit(None).cast("string").alias("tariff"), "kwh", F.lit(None).cast("double").alias("cost")).limit(0)
-    args = ", ".join(f"'{name.replace(chr(39), chr(39) * 2)}', _cost_{i}" for i, name in enumerate(names))
-    return priced.selectExpr(*keys, "kwh", f"stack({len(names)}, {args}) as (tariff, cost)").select(*keys, "tariff", "kwh", "cost")
+    every = rules.tariff_blocks(tariffs).agg(F.collect_list(F.struct("tariff", "blocks"))).scalar()
+    cost = rules.block_cost(F.col("kwh"), F.col("_tariff.blocks"))
+    if floor:
+        cost = F.greatest(F.lit(0).cast("decimal(1,0)"), cost)
+    priced = df.select(*keys, "kwh", F.explode(every).alias("_tariff"))
+    return priced.select(*keys, "_tariff.tariff", "kwh", cost.cast("double").alias("cost"))
 
 
 def tariff_cost(daily: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -179,13 +170,9 @@ def month_value(monthly: DataFrame, tariffs: DataFrame, tariff: str = "block") -
     """PV value and grid cost of the rounded monthly figures under one tariff, floored at 0."""
     pv = F.col("month_pv_kwh").cast("decimal(12,1)")
     grid = F.col("month_grid_kwh").cast("decimal(12,1)")
+    priced = rules.with_tariff_costs(monthly, tariffs, tariff, {"pv_value_r": pv, "grid_cost_r": grid})
     zero = F.lit(0).cast("decimal(1,0)")
-    return monthly.withColumns(
-        {
-            "pv_value_r": F.greatest(zero, rules.tariff_cost_expr(pv, tariffs, tariff)).cast("double"),
-            "grid_cost_r": F.greatest(zero, rules.tariff_cost_expr(grid, tariffs, tariff)).cast("double"),
-        }
-    )
+    return priced.withColumns({c: F.greatest(zero, c).cast("double") for c in ("pv_value_r", "grid_cost_r")})
 
 
 def monthly_statement(r: DataFrame, sites: DataFrame, tariffs: DataFrame, as_of, tz: str = DEFAULT_TZ, tariff: str = "block") -> DataFrame:

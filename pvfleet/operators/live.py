@@ -167,8 +167,9 @@ def with_daily_savings(ss: DataFrame, tariffs: DataFrame, tariff: str = "block")
     """Add tariff savings: cost(load) - cost(grid) on the rounded kWh, floored at 0, 2 places."""
     load = F.col("daily_load_kwh").cast("decimal(12,1)")
     grid = F.col("daily_grid_kwh").cast("decimal(12,1)")
-    diff = rules.tariff_cost_expr(load, tariffs, tariff) - rules.tariff_cost_expr(grid, tariffs, tariff)
-    return ss.withColumn("daily_savings_r", F.round(F.greatest(F.lit(Decimal(0)), diff), 2).cast("double"))
+    priced = rules.with_tariff_costs(ss, tariffs, tariff, {"_load_cost": load, "_grid_cost": grid})
+    saved = F.greatest(F.lit(Decimal(0)), F.col("_load_cost") - F.col("_grid_cost"))
+    return priced.withColumn("daily_savings_r", F.round(saved, 2).cast("double")).drop("_load_cost", "_grid_cost")
 
 
 def with_power_status(flow: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -177,6 +178,12 @@ def with_power_status(flow: DataFrame, as_of: str | datetime, tz: str = DEFAULT_
     return flow.withColumns({"status_level": level, "status_label": label})
 
 
+def with_power_advice(status: DataFrame, as_of: str | datetime, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Add the advice sentence that goes with the power status."""
+    hour = local_hour_col(F.lit(instant(as_of)), tz)
+    return status.withColumn("advice", rules.power_advice(hour, F.col("solar_w"), F.col("status_level")))
+
+
 def with_flow_state(flow: DataFrame) -> DataFrame:
     """Add grid and battery state plus the direction and intensity of the four flows.
 

@@ -14,7 +14,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pvfleet.functions import rules
 from pvfleet.functions.timebounds import DEFAULT_TZ, local_date_col
 from pvfleet.schemas import DECODED_COLUMNS, MEASURE_TYPES, READING_COLUMNS, READINGS
 
@@ -22,7 +21,10 @@ IDENTITY = ["time", "site_name", "source_type", "inverter_name", "inverter_sn"]
 
 
 def register_entries(register_map: DataFrame) -> list[dict]:
-    rows = rules.small_rows(register_map.select("address", "column_name", "scale", "signed", "kind"))
+    """The register that feeds each measure of a reading: one at most, so their number is bounded by the schema."""
+    entry = F.struct("address", "column_name", "scale", "signed", "kind")
+    known = register_map.where(F.col("column_name").isin(*MEASURE_TYPES))
+    rows = known.groupBy("column_name").agg(F.min(entry).alias("entry")).select("entry.*").collect()
     return [r.asDict() for r in rows]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvfleet.schemas import SITE_COLUMNS, SITES
+from pvfleet.session import work_dir
 
 VENDORS = ("deye", "sunsynk")
 PLACEHOLDER_PREFIX = "CONFIRM"
@@ -22,9 +23,14 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
 
     The frame is range-partitioned by the sort; each partition numbers its own
     rows and adds the count of all rows in earlier partitions. Only the
-    per-partition counts (one row per partition) are combined globally.
+    per-partition counts (one row per partition) are combined globally. The
+    sorted rows are written once, so that both uses see the same partitions.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    path = work_dir(spark, "positions")
+    parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    parts.write.parquet(path)
+    sorted_df = spark.read.schema(parts.schema).parquet(path)
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -229,10 +229,9 @@ def weather_label(w: DataFrame, codes: DataFrame, variant: str = "display") -> D
     """
     if variant not in ("display", "ingest"):
         raise ValueError("variant must be 'display' or 'ingest'")
-    rules.small_rows(codes)  # size check: the label table is a lookup
     label_col = "display_label" if variant == "display" else "ingest_label"
     lookup = codes.select(F.col("code").alias("_code"), F.col("emoji").alias("_emoji"), F.col(label_col).alias("_label"))
-    j = w.join(F.broadcast(lookup), w["weather_code"] == lookup["_code"], "left")
+    j = w.join(lookup, w["weather_code"] == lookup["_code"], "left")
     code = F.col("weather_code")
     if variant == "display":
         null_emoji, null_label = F.lit(THERMOMETER), F.lit("Code None")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF
-from pvfleet.operators import energy, live, readings, series
+from pvfleet.operators import energy, history, live, readings, series
 from pvfleet.schemas import READING_COLUMNS
 from pvfleet.session import prepare
 from pvfleet.sources.tables import read_table
@@ -250,6 +250,31 @@ def level_bands(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     )
 
 
+def power_advice(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
+    """Per enabled site, the power status and the sentence that says what to do about it."""
+    r, s = _tables(spark, base, "solar_readings", "sites")
+    status = live.with_power_status(live.live_flow(r, s, as_of), as_of, tz)
+    return live.with_power_advice(status, as_of, tz).select("site_name", "status_level", "status_label", "advice")
+
+
+def grid_outages(spark, base, tz=DEFAULT_TZ):
+    """Every grid outage an inverter saw, with its start, end and lowest battery charge."""
+    (r,) = _tables(spark, base, "solar_readings")
+    return history.grid_outages(r, tz)
+
+
+def pv_performance(spark, base, tz=DEFAULT_TZ):
+    """Per inverter and local day, PV energy against what the measured sunlight should have given."""
+    r, w = _tables(spark, base, "solar_readings", "weather_readings")
+    return history.pv_performance(r, w, tz)
+
+
+def reconcile_counters(spark, base, tz=DEFAULT_TZ):
+    """Per inverter, local day and measure, energy by the day counter and by the power readings."""
+    (r,) = _tables(spark, base, "solar_readings")
+    return history.reconcile_counters(r, tz)
+
+
 def fleet_health(spark, base, as_of=SNAPSHOT_AS_OF, tz=DEFAULT_TZ):
     """Per registered site: reporting state, inverters seen today and the partial-poll share."""
     r, s = _tables(spark, base, "solar_readings", "sites")

@@ -17,9 +17,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Rows that a Python worker gets at once: few, as a row can be a long text.
+BATCH_ROWS = 1000
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and make the package importable on executors."""
+    """Pin the session to UTC, keep Arrow batches small and make the package importable on executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     ship_package(spark)
     return spark
 

@@ -6,9 +6,8 @@
 * Minute series are tumbling one-minute event-time windows with a watermark,
   chained from per-inverter means to per-site sums, appended once per closed
   minute through the file sink.
-* Day counters keep the newest counter row per inverter and local day inside
-  day-long event-time windows, so state for a day is dropped once the
-  watermark passes it.
+* Day counters log the newest counter row per inverter and local day of every
+  trigger, by date, so days can arrive in any order and no state is held.
 """
 
 from __future__ import annotations
@@ -17,10 +16,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF, _zone, instant, local_date_col
+from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF, instant, local_date_col, restrict, scope_bounds
 from pvfleet.operators import live
 from pvfleet.operators.readings import TIE_BREAK, pv_total
+from pvfleet.schemas import READINGS
 from pvfleet.session import work_dir
 from pvfleet.sources.tables import read_table
 from pvfleet.streaming.common import finish, late_rows, read_stream, table_source, with_trigger, write_batch
@@ -53,14 +54,10 @@ def start_live_state(
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
-def newest_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Current newest row per inverter from the live-state changelog."""
-    from pvfleet.schemas import READINGS
-
+def newest_rows(spark: SparkSession, out: str, as_of) -> DataFrame:
+    """Newest row per inverter from the live-state changelog, where it is recent enough to be live at ``as_of``."""
     schema = [f for f in READINGS.fields if f.name in live.LIVE_COLUMNS]
-    from pyspark.sql import types as T
-
-    log = spark.read.schema(T.StructType(schema)).parquet(out)
+    log = restrict(spark.read.schema(T.StructType(schema)).parquet(out), scope_bounds("live", as_of))
     order = ["time", *TIE_BREAK]
     rest = [c for c in live.LIVE_COLUMNS if c not in order]
     m = log.groupBy("site_name", "inverter_name").agg(F.max(F.struct(*order, *rest)).alias("n"))
@@ -69,7 +66,7 @@ def newest_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def live_from_state(spark: SparkSession, out: str, sites: DataFrame, as_of) -> DataFrame:
     """Live flow and freshness of every enabled site from the kept newest rows."""
-    flow = live.with_freshness(live.live_flow(newest_rows(spark, out), sites, as_of), as_of)
+    flow = live.with_freshness(live.live_flow(newest_rows(spark, out, as_of), sites, as_of), as_of)
     return flow
 
 
@@ -150,43 +147,35 @@ COUNTER_COLUMNS = [
 ]
 
 
-def _day_start_offset(tz: str, as_of) -> str:
-    """startTime of day windows aligned to local midnight of a fixed-offset zone."""
-    off = instant(as_of).astimezone(_zone(tz)).utcoffset()
-    minutes = int((-off.total_seconds() // 60) % 1440)
-    return f"{minutes} minutes"
+COUNTER_KEYS = ["site_name", "inverter_name", "local_date"]
+COUNTER_ROW = ["time", *TIE_BREAK, *COUNTER_COLUMNS]
 
 
-def day_counter_stream(rows: DataFrame, tz: str = DEFAULT_TZ, watermark: str = WATERMARK, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """Newest counter row per inverter and local day (rows without a PV counter ignored)."""
-    order = ["time", *TIE_BREAK]
-    r = (
-        rows.filter(F.col("daily_pv_energy").isNotNull())
-        .withColumn("local_date", local_date_col("time", tz))
-        .withWatermark("time", watermark)
-    )
-    day = F.window("time", "1 day", "1 day", _day_start_offset(tz, as_of))
-    return r.groupBy("site_name", "inverter_name", "local_date", day).agg(
-        F.max(F.struct(*order, *COUNTER_COLUMNS)).alias("newest")
-    )
+def newest_counters(rows: DataFrame) -> DataFrame:
+    """Newest counter row per inverter and local day."""
+    newest = rows.groupBy(*COUNTER_KEYS).agg(F.max(F.struct(*COUNTER_ROW)).alias("newest"))
+    return newest.select(*COUNTER_KEYS, "newest.*")
 
 
 def start_day_counters(spark: SparkSession, source: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ, trigger: str | None = "60 seconds"):
-    """Write the changed (inverter, day) counters of every trigger to a changelog under ``out``."""
-    state = day_counter_stream(read_stream(spark, source, "solar_readings"), tz)
-    flat = ["site_name", "inverter_name", "local_date", "newest"]
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda b, i: write_batch(b.select(*flat), out, i))
+    """Write every trigger's newest counters per inverter and local day to a log under ``out``.
+
+    Rows without a PV counter are ignored. Days may arrive in any order and at
+    any age: the log keeps each trigger's newest rows, by date, and
+    :func:`day_counters_from_log` takes the newest of all.
+    """
+    rows = read_stream(spark, source, "solar_readings").filter(F.col("daily_pv_energy").isNotNull())
+    rows = rows.select("site_name", "inverter_name", local_date_col("time", tz).alias("local_date"), *COUNTER_ROW)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda b, i: write_batch(newest_counters(b), out, i, ["local_date"])
     )
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 def day_counters_from_log(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(out)
-    m = log.groupBy("site_name", "inverter_name", "local_date").agg(F.max("newest").alias("n"))
-    return m.select("site_name", "inverter_name", "local_date", F.col("n.time").alias("time"), *[F.col(f"n.{c}").alias(c) for c in COUNTER_COLUMNS])
+    """The newest counters per inverter and local day; a filter on ``local_date`` reads only its folders."""
+    stored = T.StructType([READINGS[c] for c in ("site_name", "inverter_name", *COUNTER_ROW)]).add("local_date", "date")
+    return newest_counters(spark.read.schema(stored).parquet(out)).select(*COUNTER_KEYS, "time", *COUNTER_COLUMNS)
 
 
 def stream_day_counters(spark, base, tz=DEFAULT_TZ):

@@ -48,7 +48,7 @@ kwh_values = st.lists(
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(values=kwh_values)
 def test_block_cost_is_monotone_and_continuous(spark, tariffs, values):
-    blocks = rules.tariff_blocks(tariffs)
+    blocks = {row["tariff"]: row["blocks"] for row in rules.tariff_blocks(tariffs).collect()}
     # Block edges are where a wrong formula would jump.
     edges = {b[0] for bs in blocks.values() for b in bs} | {b[1] for bs in blocks.values() for b in bs if b[1] is not None}
     points = sorted({*values, *edges, Decimal(0)})
@@ -56,7 +56,7 @@ def test_block_cost_is_monotone_and_continuous(spark, tariffs, values):
     nxt = F.col("kwh") + F.lit(CENT)
     for name, bs in blocks.items():
         top = max(rate * vat for _, _, rate, vat in bs)
-        rows = df.select("kwh", rules.block_cost(F.col("kwh"), bs).alias("c"), rules.block_cost(nxt, bs).alias("c_next")).collect()
+        rows = rules.with_tariff_costs(df, tariffs, name, {"c": F.col("kwh"), "c_next": nxt}).collect()
         for row in rows:
             step = row["c_next"] - row["c"]
             assert step >= 0, (name, row)

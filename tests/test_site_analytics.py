@@ -117,9 +117,9 @@ def test_block_tariff_examples(spark, tariffs):
     from pvfleet.functions import rules
 
     df = spark.createDataFrame([(Decimal(k),) for k in (0, 100, 400, 650, 700)], "kwh decimal(12,1)")
-    got = [float(x[0]) for x in df.select(rules.tariff_cost_expr(F.col("kwh"), tariffs, "block")).collect()]
+    got = [float(x[0]) for x in rules.with_tariff_costs(df, tariffs, "block", {"cost": F.col("kwh")}).select("cost").collect()]
     assert got == pytest.approx([0, 342.585, 1545.393, 2637.40425, 2872.85525], abs=1e-9)
-    flat = [float(x[0]) for x in df.select(rules.tariff_cost_expr(F.col("kwh"), tariffs, "flat")).collect()]
+    flat = [float(x[0]) for x in rules.with_tariff_costs(df, tariffs, "flat", {"cost": F.col("kwh")}).select("cost").collect()]
     assert flat == pytest.approx([0, 450, 1800, 2925, 3150])
 
 

@@ -77,8 +77,11 @@ def test_live_state_and_day_counters(spark, sf0001, tmp):
     batch = live.with_freshness(live.live_flow(r, sites, SNAPSHOT_AS_OF), SNAPSHOT_AS_OF)
     assert same_bag(streamed, batch)
 
-    out, ckpt = os.path.join(tmp, "days"), os.path.join(tmp, "days-ckpt")
-    views.start_day_counters(spark, landing, out, ckpt, trigger=None)
+    # The newest days land first.
+    landing, out, ckpt = (os.path.join(tmp, x) for x in ("days-landing", "days", "days-ckpt"))
+    for p in reversed(parts):
+        write_part(p, landing)
+        views.start_day_counters(spark, landing, out, ckpt, trigger=None)
     got = views.day_counters_from_log(spark, out)
     eod = end_of_day(r.filter(F.col("daily_pv_energy").isNotNull()))
     want = eod.select("site_name", "inverter_name", "local_date", "time", *views.COUNTER_COLUMNS)
