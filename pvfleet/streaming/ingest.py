@@ -20,8 +20,10 @@ from __future__ import annotations
 import time as _time
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pvfleet.functions.timebounds import DEFAULT_TZ
@@ -40,7 +42,7 @@ class RegistryCache:
     """The registry snapshot as of the last successful read, re-read at most every ``refresh_s``.
 
     Each good read is copied under ``copies`` so the copy in force never
-    depends on the snapshot folder staying readable.
+    depends on the snapshot folder staying readable, also after a restart.
     """
 
     def __init__(self, spark: SparkSession, snapshot: str, copies: str, refresh_s: int = REFRESH_S):
@@ -48,6 +50,18 @@ class RegistryCache:
         self.current: DataFrame | None = None
         self.loaded_at = float("-inf")
         self.version = 0
+        self._take_over()
+
+    def _take_over(self) -> None:
+        """Put the newest copy of an earlier run in force, if there is one."""
+        stored = T.StructType([*SITES.fields, T.StructField("version", T.IntegerType())])
+        try:
+            last = self.spark.read.schema(stored).parquet(self.copies).agg(F.max("version")).first()[0]
+        except AnalysisException:  # no copies yet
+            return
+        if last is not None:
+            self.version = last
+            self.current = self.spark.read.schema(SITES).parquet(f"{self.copies}/version={last}")
 
     def get(self) -> DataFrame:
         now = _time.monotonic()
@@ -55,7 +69,7 @@ class RegistryCache:
             try:
                 fresh = self.spark.read.schema(SITES).parquet(self.snapshot)
                 self.version += 1
-                path = f"{self.copies}/v{self.version}"
+                path = f"{self.copies}/version={self.version}"
                 fresh.write.mode("overwrite").parquet(path)
                 self.current = self.spark.read.schema(SITES).parquet(path)
                 self.loaded_at = now

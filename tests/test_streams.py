@@ -118,3 +118,13 @@ def test_ingest_stream_equals_batch_ingest_after_restart(spark, sf0001, tmp):
     stream_ingest.start_ingest(spark, landing, *args, readings, weather_out, rejects, ckpt, trigger=None)
     assert same_bag(stream_ingest.ingested_readings(spark, readings), ingest.union_sources(spark, sf0001))
     assert same_bag(stream_ingest.ingested_weather(spark, weather_out), ingest.ingest_weather(spark, sf0001))
+
+
+def test_registry_outlives_an_unreadable_snapshot(spark, sf0001, tmp):
+    copies = os.path.join(tmp, "registry")
+    first = stream_ingest.RegistryCache(spark, table_path(sf0001, "sites"), copies)
+    want = first.get()
+    restarted = stream_ingest.RegistryCache(spark, os.path.join(tmp, "missing"), copies)
+    assert same_bag(restarted.get().select("site_name", "enabled"), want.select("site_name", "enabled"))
+    again = stream_ingest.RegistryCache(spark, table_path(sf0001, "sites"), copies)
+    assert again.get().count() == want.count() and again.version > first.version
