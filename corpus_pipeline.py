@@ -26,6 +26,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
     copies = jaccard_groups(docs, width=5, percent=80).where("component_id <> doc_id").select("doc_id")
+    # Written first, so that Spark knows how many ids there are: texts are shuffled only if those are too many to broadcast.
+    copies = staged(copies, "near-copy-ids")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
