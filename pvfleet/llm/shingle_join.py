@@ -138,7 +138,16 @@ def _candidates(postings: DataFrame) -> DataFrame:
     however many sets have the key.
     """
     shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = staged(postings.join(shared.select("key"), "key"), "shingle-shared-keys")
+    shared = staged(shared.select("key"), "shingle-common-keys")
+    held = postings.sparkSession.sparkContext.broadcast(bit_set(postings.sparkSession, shared, "key"))
+
+    def maybe_shared(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(in_bit_set(held.value, batch.column(0).to_numpy())))
+
+    # Most keys belong to one set; their postings needn't be shuffled again.
+    some = postings.mapInArrow(maybe_shared, postings.schema)
+    shared = staged(some.join(shared, "key"), "shingle-shared-keys")
     bands = shared.groupBy("key", "band").agg(F.min("set_id").alias("pivot"))
     below = Window.partitionBy("key").orderBy("band")
     steps = bands.select("pivot", F.lag("pivot").over(below).alias("other"), (F.col("band") - F.lag("band").over(below)).alias("gap"))
