@@ -18,6 +18,7 @@ from pvfleet.functions.timebounds import DEFAULT_TZ, SNAPSHOT_AS_OF, local_date_
 from pvfleet.operators import cloud, registers, registry, weather
 from pvfleet.schemas import READING_COLUMNS, READINGS, WEATHER, WEATHER_COLUMNS
 from pvfleet.session import prepare, work_dir
+from pvfleet.sources import sinks
 from pvfleet.sources.tables import read_table
 
 READINGS_STORED = T.StructType(READINGS.fields + [T.StructField("local_date", T.DateType())])
@@ -143,25 +144,59 @@ def weather_candidates(responses: DataFrame, sites: DataFrame, tz: str = DEFAULT
     return weather.normalise_weather(responses.join(ws, "site_name", "left_semi"), tz, keep_discarded=True)
 
 
-def ingest_weather(spark, base, weather_table=None, discarded_table=None, seconds=900, tz=DEFAULT_TZ):
-    """Parse landed weather responses, keep one per site per ``seconds``, append typed rows.
-
-    Unreadable responses are written, with the reason, to a side table.
-    """
+def _readable_weather(spark: SparkSession, base: str, discarded_table: str | None, tz: str) -> DataFrame:
+    """Parsed rows of the landed responses, written once; unreadable ones go to a side table with the reason."""
     responses, sites = _read(spark, base, "weather_responses", "sites")
-    parsed = weather_candidates(responses, sites, tz)
-    good = parsed.filter("_readable").drop("_readable")
+    candidates = weather_candidates(responses, sites, tz)
+    path = work_dir(spark, "weather-parsed")
+    candidates.write.parquet(path)
+    parsed = spark.read.schema(candidates.schema).parquet(path)
     bad = parsed.filter(~F.col("_readable")).select("time", "site_name", F.lit("unreadable response").alias("reason"))
     bad.write.mode("append").parquet(discarded_table or work_dir(spark, "weather-discarded"))
-    kept = weather.keep_throttled(good, seconds).select(*WEATHER_COLUMNS)
-    batch = work_dir(spark, "weather-ingest")
-    kept.write.mode("overwrite").parquet(batch)
+    return parsed.filter("_readable").drop("_readable")
+
+
+def _written_weather(spark: SparkSession, kept: DataFrame, name: str, weather_table: str | None) -> DataFrame:
+    """A run's weather rows, written to the work folder and appended to ``weather_table`` when given."""
+    batch = work_dir(spark, name)
+    kept.select(*WEATHER_COLUMNS).write.parquet(batch)
     written = spark.read.schema(WEATHER).parquet(batch)
     if weather_table:
-        written.write.mode("append").parquet(weather_table)
+        sinks.append_weather(written, weather_table)
     return written
 
 
+def ingest_weather(spark, base, weather_table=None, discarded_table=None, seconds=900, tz=DEFAULT_TZ):
+    """Parse landed weather responses, keep one per site per ``seconds``, append typed rows.
+
+    Unreadable responses are written, with the reason, to a side table.
+    """
+    good = _readable_weather(spark, base, discarded_table, tz)
+    return _written_weather(spark, weather.keep_throttled(good, seconds), "weather-ingest", weather_table)
+
+
+def append_weather(spark, base, weather_table=None, discarded_table=None, seconds=900, tz=DEFAULT_TZ):
+    """The stored weather table after newly landed weather is appended to it.
+
+    A site's first new row comes at least ``seconds`` after its newest stored
+    one, so that a rerun or restart over the same responses adds nothing. With
+    ``weather_table``, rows are compared with that table and appended to it;
+    without it, the stored table of the folder stays as it is and the added
+    rows are kept in the work folder. Stored rows are never rewritten.
+    """
+    (stored,) = _read(spark, base, "weather_readings")
+    if weather_table:
+        stored = spark.read.schema(WEATHER).parquet(weather_table)
+    newest = stored.groupBy("site_name").agg(F.max("time").alias("_newest"))
+    gap = F.unix_micros("time") - F.unix_micros("_newest")
+    new = _readable_weather(spark, base, discarded_table, tz).join(newest, "site_name", "left")
+    new = new.filter(F.col("_newest").isNull() | (gap >= seconds * 1_000_000)).drop("_newest")
+    added = _written_weather(spark, weather.keep_throttled(new, seconds), "weather-append", weather_table)
+    if weather_table:
+        return spark.read.schema(WEATHER).parquet(weather_table)
+    return stored.select(*WEATHER_COLUMNS).unionByName(added)
+
+
 def normalise_weather(spark, base, tz=DEFAULT_TZ):
     (r,) = _read(spark, base, "weather_responses")
     return weather.normalise_weather(r, tz)

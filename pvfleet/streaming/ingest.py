@@ -203,7 +203,7 @@ def _throttle_rows(key, frames, state: GroupState, seconds: int = 900):
     yield pdf[pdf["_t"].isin(kept)].drop(columns=["_t"])
 
 
-def start_weather_stream(spark, source, sites: DataFrame, weather_out, discarded, checkpoint, trigger=None, seconds=900, tz=DEFAULT_TZ):
+def start_weather_stream(spark, source, sites: DataFrame, weather_out, checkpoint, trigger=None, seconds=900, tz=DEFAULT_TZ):
     parsed = weather_candidates(read_stream(spark, source, "weather_responses"), sites, tz)
     good = parsed.filter("_readable").drop("_readable")
     kept = good.groupBy("site_name").applyInPandasWithState(
@@ -215,6 +215,17 @@ def start_weather_stream(spark, source, sites: DataFrame, weather_out, discarded
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
+def start_refused_weather_stream(spark, source, sites: DataFrame, refused, checkpoint, trigger=None, tz=DEFAULT_TZ):
+    """Keeps the time and site of every unreadable weather response, with the reason.
+
+    It has its own query because the throttle's state only ever sees readable rows.
+    """
+    parsed = weather_candidates(read_stream(spark, source, "weather_responses"), sites, tz)
+    bad = parsed.filter(~F.col("_readable")).select("time", "site_name", F.lit("unreadable response").alias("reason"))
+    writer = bad.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda b, i: write_batch(b, refused, i))
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
 def start_ingest(
     spark: SparkSession,
     landing: dict[str, str],
@@ -228,12 +239,13 @@ def start_ingest(
     trigger: str | None = "60 seconds",
     tz: str = DEFAULT_TZ,
 ):
-    """Start the three ingest streams; returns their queries (already finished when ``trigger`` is None)."""
+    """Start the ingest streams; returns their queries (already finished when ``trigger`` is None)."""
     sites = spark.read.schema(SITES).parquet(sites_path)
     return [
         start_register_stream(spark, landing["register_polls"], sites_path, register_map, f"{readings}/feed=register", f"{rejects}/feed=register", f"{checkpoint}/register", trigger, tz),
         start_cloud_stream(spark, landing["cloud_responses"], sites, plants, f"{readings}/feed=cloud", f"{rejects}/feed=cloud", f"{checkpoint}/cloud", trigger, tz),
-        start_weather_stream(spark, landing["weather_responses"], sites, weather_out, f"{rejects}/feed=weather", f"{checkpoint}/weather", trigger, tz=tz),
+        start_weather_stream(spark, landing["weather_responses"], sites, weather_out, f"{checkpoint}/weather", trigger, tz=tz),
+        start_refused_weather_stream(spark, landing["weather_responses"], sites, f"{rejects}/feed=weather", f"{checkpoint}/weather-refused", trigger, tz),
     ]
 
 
