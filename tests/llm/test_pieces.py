@@ -15,6 +15,7 @@ def test_equals_the_library():
     rng = random.Random(1)
     texts = ["".join(rng.choices(ALPHABET, k=rng.randrange(40))) for _ in range(3000)]
     texts += ["Hello world, this isn't Mr. Smith's __init__.py!", " " * 37 + "x" + " " * 9, "ab" * 5000, "don't\n\n\nstop"]
+    texts += [before + " " * n + after for n in (*range(190, 232), 999, 5003) for before in ("", "x") for after in ("", "word", "(", "\n")]
     for text in texts:
         ids = own.encode(text)
         assert ids.tolist() == library.encode(text), text
