@@ -5,7 +5,8 @@ joined once. A global order puts rare shingles before frequent ones and follows
 their hashes otherwise. Two sets that are similar enough agree on nearly all
 shingles, so somewhere early in that order two neighbouring shingles are in
 both sets and neighbours in both: those two-shingle combinations are the index
-keys. A single rare shingle is a key only where it is a set's whole content:
+keys. Frequent shingles are indexed too where rare ones alone could miss a link,
+as in long texts whose parts also stand in shorter ones. A single rare shingle is a key only where it is a set's whole content:
 unrelated texts share single shingles often enough to chain a corpus together,
 while they hardly ever share a combination.
 
@@ -37,6 +38,13 @@ BLOCK = 128
 MISS = 1e-10
 #: Distinct shingles compared at once in a block.
 WIDTH = 16384
+#: Neighbouring shingles over which the share of rare ones is measured.
+STRETCH = 32
+
+
+def _shrink(odd: float | np.ndarray) -> float | np.ndarray:
+    """Factor by which each further shingle lowers the chance that no two common ones are neighbours."""
+    return (odd + np.sqrt(odd * odd + 4 * odd * (1 - odd))) / 2
 
 
 def prefix_length(similarity: float, miss: float = MISS) -> int:
@@ -47,18 +55,39 @@ def prefix_length(similarity: float, miss: float = MISS) -> int:
     shared ones move back and only the differing ones stay in front.
     """
     odd = 1 - similarity
-    shrink = (odd + math.sqrt(odd * odd + 4 * odd * similarity)) / 2
-    return math.ceil(math.log(miss) / math.log(shrink) / max(0.2, 1 - 2 * odd)) + 1
+    return math.ceil(math.log(miss) / math.log(_shrink(odd)) / max(0.2, 1 - 2 * odd)) + 1
+
+
+def _enough_rare(late: np.ndarray, rare: np.ndarray, odd: float) -> int | None:
+    """How many of the ``rare`` places hold a common combination for sure, up to ``MISS``; None if all are too few.
+
+    Where shorter documents repeat parts of a text, its shared shingles are
+    frequent and mostly differing ones stay rare. At worst all differing
+    shingles of a stretch are among its rare ones, so a stretch counts by its
+    share of rare ones, and not at all if they are less than half.
+    """
+    starts = np.arange(0, len(late), STRETCH)
+    share = 1 - np.add.reduceat(late, starts, dtype=np.int64) / np.diff(starts, append=len(late))
+    share = share[rare // STRETCH]
+    worst = np.minimum(odd / np.maximum(share, 0.5), 1)
+    sure = np.cumsum(np.where(share >= 0.5, np.log(_shrink(worst)), 0)) <= math.log(MISS)
+    return int(sure.argmax()) + 2 if sure.any() else None
 
 
-def _needed(size: int, percent: int, length: int) -> int:
-    """Shingles of one set to index: for a small set, fewer are certain to hold a common combination.
+def indexed(tokens: np.ndarray, late: np.ndarray, percent: int, length: int) -> list[np.ndarray]:
+    """The shingles of a set whose neighbours are combined to keys, in one or two runs.
 
-    A linked pair differs in at most ``odd`` shingles, and they can keep apart
-    no more than ``odd + 1`` common ones.
+    Rare shingles come first. Frequent ones have a run of their own where the
+    rare ones alone could miss a linked set: of the two classes, at least one
+    has no larger share of differing shingles than the whole sets.
     """
-    odd = size * (100 - percent) // percent
-    return min(length, 2 * odd + 2)
+    # A linked pair differs in at most ``odd`` shingles, and they can keep apart no more than ``odd + 1`` common ones.
+    odd = len(tokens) * (100 - percent) // percent
+    if 2 * odd + 2 <= length:
+        return [np.concatenate([tokens[~late], tokens[late]])[: 2 * odd + 2]]
+    rare = np.flatnonzero(~late)[: 2 * length]
+    enough = _enough_rare(late, rare, 1 - percent / 100)
+    return [tokens[rare[:enough]]] if enough else [tokens[rare], tokens[late][:length]]
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -117,12 +146,11 @@ def _postings(
             for tokens in sets:
                 if len(tokens) < 2:
                     continue
-                late = in_bit_set(held.value, tokens)
-                order = np.concatenate([tokens[~late][:length], tokens[late][:length]])
-                order = order[: _needed(len(tokens), percent, length)]
-                keys.append(mix(order[:-1] * np.uint64(3) + mix(order[1:])))
-                bands.append(np.full(len(order) - 1, int(math.log(len(tokens)) / step), np.int32))
-                owners.append(np.full(len(order) - 1, _identity(tokens)))
+                order = indexed(tokens, in_bit_set(held.value, tokens), percent, length)
+                own = np.concatenate([mix(run[:-1] * np.uint64(3) + mix(run[1:])) for run in order])
+                keys.append(own)
+                bands.append(np.full(len(own), int(math.log(len(tokens)) / step), np.int32))
+                owners.append(np.full(len(own), _identity(tokens)))
             if keys:
                 columns = np.concatenate(keys).view(np.int64), np.concatenate(bands), np.concatenate(owners)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "band", "set_id"])

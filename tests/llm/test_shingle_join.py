@@ -63,6 +63,24 @@ def test_group_larger_than_a_block(spark):
     assert joined(spark, rows, width=4, percent=85) == brute_force(rows, 4, 85)
 
 
+@pytest.mark.parametrize("part", [1000, 60])
+def test_long_copies_whose_parts_also_stand_alone(spark, part):
+    rng = random.Random(8)
+    book = [f"b{k}" for k in range(20_000)]
+    rows = []
+    for k in range(2):
+        text = list(book)
+        for place in rng.sample(range(len(book)), 185):
+            text[place] = f"edit{k}_{place}"
+        rows.append((k, " ".join(text)))
+    for start in range(0, len(book), part):
+        chapter = " ".join(book[start : start + part + 4])
+        rows += [(10 + start, f"{chapter} first"), (11 + start, f"second {chapter}")]
+    got = joined(spark, rows, width=4, percent=85)
+    assert got[0][1] == got[1][1] == 0
+    assert got == brute_force(rows, 4, 85)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_groups(docs).collect() == []
