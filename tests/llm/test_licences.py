@@ -25,6 +25,31 @@ def test_notices_and_inheritance(spark):
     ], key=repr)
 
 
+def test_wrapped_notices(spark):
+    mpl = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint x;"
+    )
+    gpl = (
+        "# Copyright (C) 2020 Somebody\r\n#\r\n# This program is free software: you can redistribute it and/or modify\r\n"
+        "# it under the terms of the GNU General Public License as published by\r\n"
+        "# the Free Software Foundation, either version {} of the License, or\r\n# (at your option) any later version.\r\n#\r\nx = 1"
+    )
+    title = "                    GNU {}GENERAL PUBLIC LICENSE\n\n                       Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n"
+    rows = [
+        ("m.c", mpl, None), ("three.py", gpl.format(3), None), ("two.py", gpl.format(2), None),
+        ("g/COPYING", title.format("", "3, 29 June 2007"), None), ("g/x", "text", None),
+        ("g/l/COPYING", title.format("LESSER ", "3, 29 June 2007"), None), ("g/l/x", "text", None),
+        ("g/two/COPYING", title.format("", "2, June 1991"), None), ("g/two/x", "text", None),
+    ]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        "m.c": "MPL-2.0", "three.py": "GPL-3.0", "two.py": "GPL-2.0", "g/COPYING": "GPL-3.0", "g/x": "GPL-3.0",
+        "g/l/COPYING": "LGPL-3.0", "g/l/x": "LGPL-3.0", "g/two/COPYING": "GPL-2.0", "g/two/x": "GPL-2.0",
+    }
+
+
 def test_licence_at_the_root_and_empty_table(spark):
     rows = [("LICENSE", "Released under the MIT License.", None), ("x/y/z", "text", None)]
     got = {r.path: (r.licence, r.from_folder) for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
