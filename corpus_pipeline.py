@@ -24,11 +24,22 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    copies = jaccard_groups(docs, width=5, percent=80).where("component_id <> doc_id").select("doc_id")
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Of rows with the same id and text one stays, the smallest by its other
+    columns. Documents without an id take part as well, and come after all
+    others: one of them stays only if its whole group has no id.
+    """
+    # Texts without an id are told apart by their hash, above the ids of others.
+    unnamed = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND((1 << 62) - 1)
+    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
     # Written first, so that Spark knows how many ids there are: texts are shuffled only if those are too many to broadcast.
-    copies = staged(copies, "near-copy-ids")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = staged(jaccard_groups(keyed, "__key", width=5, percent=80).select("__key", "component_id"), "near-copy-groups")
+    copies = staged(groups.where("component_id <> __key").select("__key").distinct(), "near-copy-ids")
+    repeated = staged(groups.groupBy("__key").count().where("count > 1").select("__key"), "repeated-ids")
+    kept = keyed.join(copies, "__key", "left_anti")
+    once = kept.join(repeated, "__key", "left_semi").groupBy("__key", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "__key", "left_anti").select(docs.columns).union(once.select("row.*"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
