@@ -31,8 +31,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)(?=\S{0,63}[0-9])[\w.@/+-]{5,64}(?!\S)")
 BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
 
-#: Rounds of scoring, least confidence of a pattern, and different seeds that it must hold.
-ROUNDS, CONFIDENCE, SEEDS = 3, 0.7, 5
+#: Rounds of scoring, least confidence of a pattern, and different known values that it must hold.
+ROUNDS, CONFIDENCE, KNOWN = 3, 0.7, 5
 
 
 def luhn(digits: str) -> bool:
@@ -105,17 +105,22 @@ def reliable_contexts(seen: DataFrame) -> DataFrame:
 
     ``seen`` has columns context, value and seed. Seeds keep a score of 1;
     other values get the best score of their contexts. A context's score is the
-    mean score of its different values, with one value of score 0 added, so
-    that a context must hold several seeds to become reliable.
+    mean score of its different values, with one value of score 0 added. It
+    counts once it holds several known values: seeds, or values that scored
+    high enough in an earlier round.
     """
     edges = seen.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    seeded = edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= SEEDS)
-    edges = staged(edges.join(seeded.select("context"), "context"), "identifier-contexts")
+    # A context with fewer values can't come to hold enough known ones.
+    wide = edges.groupBy("context").count().where(F.col("count") >= KNOWN).select("context")
+    edges = staged(edges.join(wide, "context"), "identifier-contexts")
     scored = edges.withColumn("score", F.col("seed"))
-    for _ in range(ROUNDS):
-        contexts = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
-        values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = edges.join(values, "value").withColumn("score", F.greatest("seed", "best")).drop("best")
+    for step in range(ROUNDS):
+        known = F.count_if(F.col("score") >= CONFIDENCE)
+        contexts = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), known.alias("known"))
+        contexts = staged(contexts.where(F.col("known") >= KNOWN).select("context", "confidence"), "identifier-scores")
+        if step < ROUNDS - 1:
+            values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
+            scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", "best")).drop("best")
     return contexts.where(F.col("confidence") >= CONFIDENCE).select("context")
 
 

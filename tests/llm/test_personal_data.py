@@ -48,5 +48,16 @@ def test_contexts_find_unseen_identifiers(spark):
     assert texts[102] == (None, None, None) and len(texts) == len(rows)
 
 
+def test_found_identifiers_make_further_contexts_reliable(spark):
+    # Invented people and handles.
+    texts = [f"write me at user{k}@mail.example now" for k in range(100)]
+    texts += [f"write me at handle_{k} now" for k in range(11)]
+    texts += [f"here is my login: handle_{k} now" for k in range(12)]
+    docs = spark.createDataFrame([(k, t, None, 1) for k, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert got[len(texts) - 1] == [(18, KINDS.index("context"), 27)]
+    assert all(got.values())
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
