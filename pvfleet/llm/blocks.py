@@ -14,6 +14,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = set("script style noscript template svg iframe object head title textarea select".split())
+#: Of these, the ones whose content is no markup; without a closing tag they reach to the end of the page.
+RAW = set("script style iframe title textarea".split())
 #: Opening one of these ends an open paragraph or an item of the same list.
 ENDS_PARAGRAPH = set("p div ul ol li h1 h2 h3 h4 h5 h6 article section aside nav header footer main table form pre blockquote".split())
 
@@ -34,12 +36,15 @@ def blocks(html: str) -> list[Block]:
 
     Ancestors are tag names, and words of their classes, ids and roles with a
     leading dot. Unclosed and stray tags are tolerated: a closing tag closes
-    everything opened inside it, and one that closes nothing is ignored.
+    everything opened inside it, and one that closes nothing is ignored. Of a
+    hidden element that is never closed, only the tag is skipped, unless its
+    content is no markup.
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked, last, links = 0, 0, 0
+    unclosed: set[str] = set()
 
     def flush() -> None:
         nonlocal linked
@@ -71,13 +76,20 @@ def blocks(html: str) -> list[Block]:
                     links -= closed == "a"
                     if closed == tag:
                         break
+        elif tag in unclosed:
+            continue
         elif tag in HIDDEN:
             # Skipped as a whole, whatever it holds.
             end = re.compile(rf"</{re.escape(tag)}\s*>" + ("|<body[\\s>]" if tag == "head" else ""), re.I).search(html, at)
             if tag == "head" and end and end[0][1] != "/":
                 at = last = end.start()
+            elif end:
+                at = last = end.end()
+            elif tag in RAW:
+                at = last = len(html)
             else:
-                at = last = end.end() if end else len(html)
+                # What a head may hold is hidden or empty by itself, so its text begins where the head ends.
+                unclosed.add(tag)
         elif tag not in VOID:
             if tag in ENDS_PARAGRAPH:
                 while stack and (stack[-1][0] in ("p", tag) and tag in ("p", "li") or stack[-1][0] == "p" or stack[-1][0] in INLINE):

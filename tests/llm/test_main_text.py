@@ -19,6 +19,14 @@ def test_blocks_are_clean():
     assert blocks("<!-- open") == [] and blocks("") == []
 
 
+def test_unclosed_hidden_elements_keep_the_text_after_them():
+    assert [b.text for b in blocks("<head><meta a=b><title>x</title><style>p{}</style><p>Article<p>end")] == ["Article", "end"]
+    for tag in ("object", "select", "svg", "template", "noscript"):
+        assert [b.text for b in blocks(f"<p>a</p><{tag}>no</{tag}><{tag}><p>b</p><{tag}><p>c")] == ["a", "b", "c"]
+    assert [b.text for b in blocks("<p>a</p><script>if (a<b) '<p>b'")] == ["a"]
+    assert len(blocks("<object><p>x" * 50_000)) == 50_000
+
+
 def test_held_out_pages(tagger):
     test = labelled_pages(200, seed=99)
     wrong = sum(a != b for page, labels in test for a, b in zip(tagger.decode(page), labels))
