@@ -41,7 +41,12 @@ def share_out(nodes: DataFrame, parent: list[str], budget: str, capacity: str =
 def plan_leaves(leaves: DataFrame, levels: list[str], share: float, epochs: int, weights: dict[tuple[str, ...], float]) -> DataFrame:
     """Per leaf: its path and ``tokens`` to take, from its path and ``available`` tokens."""
     spark = leaves.sparkSession
-    leaves = leaves.withColumn("capacity", (F.col("available") * epochs).cast("double"))
+    # What lies below a weight of 0 gets nothing, so no node above may count on it.
+    closed = F.lit(False)
+    for depth in range(1, len(levels) + 1):
+        paths = ["/".join(path) for path, w in weights.items() if w <= 0 and len(path) == depth]
+        closed |= F.concat_ws("/", *levels[:depth]).isin(paths)
+    leaves = leaves.withColumn("capacity", F.when(closed, 0).otherwise(F.col("available") * epochs).cast("double"))
     total = leaves.agg((F.coalesce(F.sum("available"), F.lit(0)) * share).alias("budget"))
     given = [("/".join(path), float(w)) for path, w in weights.items()]
     given = spark.createDataFrame(given, "path string, given double")

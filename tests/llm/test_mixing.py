@@ -63,5 +63,12 @@ def test_budgets_equal_plain_recursion(spark, share, epochs):
     assert taken.columns == docs.columns and taken.count() == sum(r.times for r in got)
 
 
+def test_siblings_take_over_what_a_weight_of_zero_holds_back(spark):
+    rows = [(k, "w " * 10, *place, None) for k, place in enumerate([("d0", "en", "s0")] * 80 + [("d0", "fr", "s0")] * 10 + [("d1", "en", "s0")] * 90)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), tree(), share=0.5, epochs=1, weights={("d0", "en"): 0.0})
+    took = {(r.domain, r.lang): r.n for r in mixed.groupBy("domain", "lang").agg(F.sum(F.col("n_tokens") * F.col("times")).alias("n")).collect()}
+    assert took == {("d0", "en"): 0, ("d0", "fr"): 100, ("d1", "en"): 800}
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), tree()).collect() == []
