@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.llm.language import fold, identify_language, learn_dictionaries
 from pvfleet.llm.labelled_pages import labelled_pages
 from pvfleet.llm.main_text import extract_main_text, train
+from pvfleet.llm.merkle import prove_rows, row_digest
 from pvfleet.llm.mixing import mix_sources
 from pvfleet.llm.personal_data import KINDS, find_personal_data
 from pvfleet.llm.pieces import encode_pieces, model_content
 from pvfleet.llm.quality import judge_quality, learn_rules
+from pvfleet.llm.sharding import reshard
 from pvfleet.llm.shingle_join import jaccard_groups
 from pvfleet.llm.toxicity import learn_toxicity, score_toxicity
+from pvfleet.llm.vector_codes import compress_vectors
 from pvfleet.llm.vector_links import link_vectors
 
 
@@ -92,3 +97,40 @@ def _listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
+
+
+def even_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document in 24 shards of near equal bytes, after moving as few bytes as possible."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    found = reshard(spark, f"{base}/documents.parquet", 24, size)
+    return found.select(
+        "row.doc_id",
+        (F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long") + 8).alias("size"),
+        F.crc32("row.text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error, that of its label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, base, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    hexed = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", hexed.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle proof for every document, checked against documents of which one in seven was changed."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = ["doc_id", "source", "lang", F.col("n_chars").cast("long") + 1, "text"]
+    hit = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claim = F.when(hit, row_digest(*changed)).otherwise(row_digest(*columns))
+    found = prove_rows(_table(spark, base, "documents"), row_digest(*columns), claim=claim)
+    proof = F.sha2(F.array_join("proof", ""), 256)
+    return found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
