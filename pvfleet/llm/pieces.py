@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,28 @@ from pvfleet.session import prepare
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 NEVER = float("-inf")
-#: Words whose encodings a task keeps at hand.
-REMEMBERED = 400_000
+#: A word with the spaces before it; its parts are looked up only when the word is new.
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Words whose encodings a worker keeps at hand, and then as many older ones.
+REMEMBERED = 150_000
+
+
+class Remembered(dict):
+    """A function's results by argument; when there are too many, those not asked for lately go."""
+
+    def __init__(self, function):
+        self.function, self.older = function, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        if len(key) <= 64:
+            self[key] = value
+        return value
 
 
 class PieceTransducer:
@@ -51,11 +72,12 @@ class PieceTransducer:
                 self.output[k] = p.piece.replace(SPACE, " ").encode()
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             raise ValueError("only models whose pieces stay inside words are supported")
+        self.words = Remembered(self.word_ids)
+        self.parts = Remembered(self.part_ids)
+        self.beside = Remembered(self.allowed)
         self.split = re.compile(self._parts())
-        # Every ending of a piece, so that a search for pieces ending somewhere can stop early.
-        self.endings = {p[k:] for p in self.ids for k in range(len(p))}
-        self.beside: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
+        # Every ending of a piece and whether it is one, so that a search for pieces ending somewhere can stop early.
+        self.endings = {p[k:]: False for p in self.ids for k in range(len(p))} | dict.fromkeys(self.ids, True)
 
     def _parts(self) -> str:
         """Pattern of the parts of a text that no piece reaches across.
@@ -84,66 +106,60 @@ class PieceTransducer:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts
 
-    def allowed(self, left: str, right: str) -> bool:
+    def allowed(self, pair: tuple[str, str]) -> bool:
         """Whether the model leaves the two pieces side by side: weight zero, not infinite."""
-        pair = left, right
-        if pair not in self.beside:
-            if len(self.beside) > REMEMBERED:
-                self.beside.clear()
-            self.beside[pair] = self.merged(left + right) == [p for p in pair if p]
-        return self.beside[pair]
+        return self.merged("".join(pair)) == [p for p in pair if p]
 
     def shortest_path(self, word: str) -> list[str]:
         """The pieces along the only path of finite weight through a word."""
-        ids, beside, endings = self.ids, self.beside, self.endings
+        beside, ending = self.beside, self.endings.get
         last = [""]
         for end in range(1, len(word) + 1):
-            best, start = word[end - 1], end - 2
-            while start >= 0 and (piece := word[start:end]) in endings:
-                if piece in ids:
-                    free = beside.get((last[start], piece))
-                    if free or free is None and self.allowed(last[start], piece):
-                        best = piece
+            start = end - 1
+            # Only one piece can end here, so the search stops at it; an unknown character stands alone.
+            while start >= 0 and (whole := ending(piece := word[start:end])) is not None:
+                if whole and beside[last[start], piece]:
+                    break
                 start -= 1
-            last.append(best)
+            else:
+                piece = word[end - 1]
+            last.append(piece)
         path, end = [], len(word)
         while end:
             path.append(last[end])
             end -= len(path[-1])
         return path[::-1]
 
-    def word_ids(self, word: str) -> bytes:
-        # Runs of spaces have pieces of equal scores, where the leftmost pair decides.
-        pieces = self.merged(word) if word.startswith(SPACE * 2) and len(word) < 200 else self.shortest_path(word)
+    def part_ids(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in pieces:
+        for piece in self.shortest_path(part):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids += [self.bytes[b] for b in piece.encode()]
         return np.array(ids, np.int32).tobytes()
 
+    def word_ids(self, word: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, self.split.findall(word)))
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
-        known, out = self.words, []
-        for word in self.split.findall(self.prefix + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.word_ids(word)
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(word) <= 64:
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        words = WORD.findall(self.prefix + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(1)
+def transducer(model: bytes) -> PieceTransducer:
+    """The model's transducer; a worker keeps it, with the words it has met, from task to task."""
+    return PieceTransducer(model)
+
+
 def model_content(path: str | None = None) -> bytes:
     """A model file's content; without a path, the only .model file in the folder ``TOKENIZER_DIR``."""
     if path is None:
@@ -167,13 +183,13 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches):
-        transducer = PieceTransducer(held.value)
+        encoder = transducer(held.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = part.column(1).to_pylist()
-                ids = [None if t is None else transducer.encode(t) for t in texts]
-                exact = [None if t is None else transducer.decode(i) == t for t, i in zip(texts, ids)]
+                ids = [None if t is None else encoder.encode(t) for t in texts]
+                exact = [None if t is None else encoder.decode(i) == t for t, i in zip(texts, ids)]
                 sizes = [0 if i is None else len(i) for i in ids]
                 bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 flat = np.concatenate([*(i for i in ids if i is not None), np.zeros(0, np.int32)])
