@@ -25,10 +25,12 @@ from pvfleet.session import prepare
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 NEVER = float("-inf")
+#: Beginnings of a part are remembered at every so many characters.
+HEAD = 4
 #: A word with the spaces before it; its parts are looked up only when the word is new.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose encodings a worker keeps at hand, and then as many older ones.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 
 
 class Remembered(dict):
@@ -74,6 +76,22 @@ class PieceTransducer:
             raise ValueError("only models whose pieces stay inside words are supported")
         self.words = Remembered(self.word_ids)
         self.parts = Remembered(self.part_ids)
+        self.codes = Remembered(self.code)
+        self.heads = Remembered(self.last_pieces)
+        self.beside = Remembered(self.allowed)
+        self.split = re.compile(self._parts())
+        self.words = Remembered(self.word_ids)
+        self.parts = Remembered(self.part_ids)
+        self.codes = Remembered(self.code)
+        self.heads = Remembered(self.last_pieces)
+        self.beside = Remembered(self.allowed)
+        self.split = re.compile(self._parts())
+        # Every beginning of a piece and whether it is one, so that a search for pieces can stop early.
+        self.beginnings = {p[:k]: False for p in self.ids for k in range(1, len(p))} | dict.fromkeys(self.ids, True)
+        self.words = Remembered(self.word_ids)
+        self.parts = Remembered(self.part_ids)
+        self.codes = Remembered(self.code)
+        self.heads = Remembered(self.last_pieces)
         self.beside = Remembered(self.allowed)
         self.split = re.compile(self._parts())
         # Every ending of a piece and whether it is one, so that a search for pieces ending somewhere can stop early.
@@ -110,33 +128,41 @@ class PieceTransducer:
         """Whether the model leaves the two pieces side by side: weight zero, not infinite."""
         return self.merged("".join(pair)) == [p for p in pair if p]
 
-    def shortest_path(self, word: str) -> list[str]:
-        """The pieces along the only path of finite weight through a word."""
+    def last_pieces(self, part: str) -> list[str]:
+        """For each length of the part's beginning, the last piece on the only path of finite weight through it.
+
+        Many parts begin alike, so the pieces of their beginnings are remembered.
+        """
         beside, ending = self.beside, self.endings.get
-        last = [""]
-        for end in range(1, len(word) + 1):
+        cut = (len(part) - 1) // HEAD * HEAD
+        last = self.heads[part[:cut]].copy() if 0 < cut < 64 else [""]
+        for end in range(len(last), len(part) + 1):
             start = end - 1
             # Only one piece can end here, so the search stops at it; an unknown character stands alone.
-            while start >= 0 and (whole := ending(piece := word[start:end])) is not None:
+            while start >= 0 and (whole := ending(piece := part[start:end])) is not None:
                 if whole and beside[last[start], piece]:
                     break
                 start -= 1
             else:
-                piece = word[end - 1]
+                piece = part[end - 1]
             last.append(piece)
-        path, end = [], len(word)
+        return last
+
+    def shortest_path(self, part: str) -> list[str]:
+        """The pieces along the only path of finite weight through a part."""
+        last = self.last_pieces(part)
+        path, end = [], len(part)
         while end:
             path.append(last[end])
             end -= len(path[-1])
         return path[::-1]
 
     def part_ids(self, part: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(part):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.bytes[b] for b in piece.encode()]
+        return b"".join(map(self.codes.__getitem__, self.shortest_path(part)))
+
+    def code(self, piece: str) -> bytes:
+        """Piece ids as bytes; a character without a piece becomes those of its bytes."""
+        ids = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
         return np.array(ids, np.int32).tobytes()
 
     def word_ids(self, word: str) -> bytes:
