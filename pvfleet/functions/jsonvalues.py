@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+#: Letters that no number has; a cast would also read ``true``, ``NaN`` or ``1f``.
+WORDS = "[A-DF-Za-df-z]"
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -52,8 +54,9 @@ def is_null_or_missing(x: Column) -> Column:
 
 
 def as_double(x: Column) -> Column:
-    """A number, a numeric string or a boolean as double; NULL for anything else."""
-    return F.try_variant_get(x, "$", "double")
+    """A finite number or numeric string as double; NULL for anything else, such as ``true`` or ``"NaN"``."""
+    value = F.try_variant_get(x, "$", "double")
+    return F.when((F.abs(value) < float("inf")) & ~as_string(x).rlike(WORDS), value)
 
 
 def as_string(x: Column) -> Column:

@@ -9,6 +9,9 @@ does not) hold, and the merged fields follow each endpoint's precedence.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,17 @@ ENDPOINTS = ["flow", "input", "battery", "grid", "load", "dc_temp", "temp", "ac_
 TEMPERATURE_ENDPOINTS = ["dc_temp", "temp", "ac_temp"]
 OK_STATUSES = (200, 404)
 TEMPERATURE_EVERY = 5
+#: Measures that the payloads of a poll give.
+MEASURES = [
+    *[f"pv{n}_{m}" for n in (1, 2) for m in ("voltage", "current", "power")],
+    *[f"battery_{m}" for m in ("voltage", "current", "power", "soc", "temp")],
+    *[f"grid_{m}" for m in ("voltage", "frequency", "power", "current")],
+    "load_power",
+    "load_voltage",
+    "daily_pv_energy",
+    "total_pv_energy",
+    *[f"daily_{m}" for m in ("battery_charge", "battery_discharge", "grid_import", "grid_export", "load_energy")],
+]
 
 
 def _data_text() -> Column:
@@ -59,16 +73,17 @@ def assemble_cloud_poll(responses: DataFrame) -> DataFrame:
     """One row per cloud poll with every endpoint's payload, dropping polls with a failed call.
 
     A poll fails when any response has a status other than 200 or 404, or none.
-    Exact repeated responses count once.
+    Repeated responses count once: each endpoint gives one payload and one
+    elapsed time, so payloads are shuffled only to be lined up by poll.
     """
-    r = responses.distinct().withColumn("_data", _data_text())
-    polls = r.groupBy("poll_id").agg(
+    elapsed = [F.coalesce(F.max(F.when(F.col("endpoint") == e, F.col("elapsed_ms"))), F.lit(0)).cast("bigint") for e in ENDPOINTS]
+    polls = responses.withColumn("_data", _data_text()).groupBy("poll_id").agg(
         _failed().alias("_failed"),
         F.max("time").alias("time"),
         F.min("site_name").alias("site_name"),
         F.min("inverter_sn").alias("inverter_sn"),
         *[F.max(F.when(F.col("endpoint") == e, F.col("_data"))).alias(e) for e in ENDPOINTS],
-        F.sum("elapsed_ms").cast("bigint").alias("elapsed_ms"),
+        reduce(add, elapsed).alias("elapsed_ms"),
     )
     return polls.filter(F.col("_failed") == 0).select("poll_id", "time", "site_name", "inverter_sn", *ENDPOINTS, "elapsed_ms")
 
@@ -90,11 +105,7 @@ def last_positive_temperature(responses: DataFrame) -> DataFrame:
     The inverter temperature is the ``temp`` series, or ``ac_temp`` when that
     gives nothing.
     """
-    r = (
-        responses.filter((F.col("status") == 200) & F.col("endpoint").isin(*TEMPERATURE_ENDPOINTS))
-        .distinct()
-        .withColumn("_v", last_positive(_data_text()))
-    )
+    r = responses.filter((F.col("status") == 200) & F.col("endpoint").isin(*TEMPERATURE_ENDPOINTS)).withColumn("_v", last_positive(_data_text()))
     per_poll = r.groupBy("poll_id").agg(
         *[F.max(F.when(F.col("endpoint") == e, F.col("_v"))).alias(e) for e in TEMPERATURE_ENDPOINTS]
     )
@@ -103,33 +114,23 @@ def last_positive_temperature(responses: DataFrame) -> DataFrame:
     )
 
 
-def temperatures_of(polls: DataFrame) -> DataFrame:
-    """DC and inverter temperature of assembled polls, from their temperature payloads."""
-    return polls.select(
-        "poll_id",
-        last_positive(F.col("dc_temp")).alias("_dc"),
-        F.coalesce(last_positive(F.col("temp")), last_positive(F.col("ac_temp"))).alias("_inv"),
-    )
-
-
-def temperature_cadence(polls: DataFrame, every: int = TEMPERATURE_EVERY) -> DataFrame:
+def temperature_cadence(responses: DataFrame, every: int = TEMPERATURE_EVERY) -> DataFrame:
     """Number each inverter's kept polls in time order; only polls 1, 1+every, ... carry temperatures.
 
-    Nothing is carried forward: the other polls have NULL temperatures.
+    Nothing is carried forward: the other polls have NULL temperatures. Each
+    history is reduced to its temperature before anything is shuffled.
     """
-    numbered = sequence_number(polls, ["site_name", "inverter_sn"], ["time", "poll_id"], "poll_number")
-    temps = temperatures_of(numbered)
-    j = numbered.select("poll_id", "site_name", "inverter_sn", "time", "poll_number").join(temps, "poll_id")
+    numbered = sequence_number(poll_keys(responses), ["site_name", "inverter_sn"], ["time", "poll_id"], "poll_number")
     temp_poll = ((F.col("poll_number") - 1) % every) == 0
-    return j.select(
+    return numbered.join(last_positive_temperature(responses), "poll_id", "left").select(
         "poll_id",
         "site_name",
         "inverter_sn",
         "time",
         "poll_number",
         temp_poll.alias("temp_poll"),
-        F.when(temp_poll, F.col("_dc")).alias("dc_temp"),
-        F.when(temp_poll, F.col("_inv")).alias("inverter_temp"),
+        F.when(temp_poll, F.col("dc_temp")).alias("dc_temp"),
+        F.when(temp_poll, F.col("inverter_temp")).alias("inverter_temp"),
     )
 
 

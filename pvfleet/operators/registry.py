@@ -134,13 +134,15 @@ def validate_sites(sites: DataFrame, changes: DataFrame) -> DataFrame:
     """Check each proposed insert: required fields, an allowed vendor and a unique name.
 
     The first failing check is the reason; a name is a duplicate when it is in
-    the registry or an earlier candidate (by changed_at, then change_id) has it.
+    the registry or an earlier candidate (by changed_at, then change_id) that
+    passes the other checks has it.
     """
     cand = _distinct_changes(changes, "insert")
     # The first candidate per name comes from a partially aggregated min, so a
     # name proposed very often is not ranked inside one task.
     order = F.struct("changed_at", "change_id")
-    first = cand.groupBy("site_name").agg(F.min(order).alias("_first"))
+    complete = cand.filter(F.col("display_name").isNotNull() & F.col("source_type").isin(*VENDORS))
+    first = complete.groupBy("site_name").agg(F.min(order).alias("_first"))
     existing = sites.select("site_name").distinct().withColumn("_exists", F.lit(True))
     c = cand.join(first, "site_name", "left").join(existing, "site_name", "left")
     reason = (

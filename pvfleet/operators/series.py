@@ -129,7 +129,11 @@ def grid_voltage_series(r, as_of, tz=DEFAULT_TZ):
 
 def temperature_series(r, as_of, tz=DEFAULT_TZ):
     """Per inverter and minute: inverter and DC temperatures below 100, battery above 0."""
-    ru = rollup(r, as_of, tz)
+    return temperatures(rollup(r, as_of, tz))
+
+
+def temperatures(ru: DataFrame) -> DataFrame:
+    """:func:`temperature_series` of a rollup."""
     return ru.select(
         "site_name",
         "minute",
@@ -146,15 +150,19 @@ def today_peaks(r: DataFrame, sites: DataFrame, as_of, tz: str = DEFAULT_TZ) ->
     01:00 local falls on a minute boundary, so the settled scope is the rollup's
     minutes from that instant on. The three peaks may come from different minutes.
     """
+    return peaks(rollup(r, as_of, tz), sites, as_of, tz)
+
+
+def peaks(ru: DataFrame, sites: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
+    """:func:`today_peaks` of a rollup."""
     start = local_midnight(as_of, tz) + timedelta(hours=1)
-    ru = rollup(r, as_of, tz).filter(F.col("minute") >= F.lit(start))
-    per_minute = ru.groupBy("site_name", "minute").agg(
+    per_minute = ru.filter(F.col("minute") >= F.lit(start)).groupBy("site_name", "minute").agg(
         F.sum("pv_w").alias("_pv"), F.sum("load_w").alias("_load"), F.sum("grid_pos_w").alias("_grid")
     )
-    peaks = per_minute.groupBy("site_name").agg(
+    highest = per_minute.groupBy("site_name").agg(
         F.max("_pv").alias("_pv"), F.max("_load").alias("_load"), F.max("_grid").alias("_grid")
     )
-    out = enabled_sites(sites).join(peaks, "site_name", "left")
+    out = enabled_sites(sites).join(highest, "site_name", "left")
     return out.select(
         "site_name",
         *[F.coalesce(F.col(f"_{m}").cast("double"), F.lit(0.0)).alias(f"peak_{m}") for m in ("pv", "load", "grid")],

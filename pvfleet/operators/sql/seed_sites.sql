@@ -2,7 +2,7 @@
 WITH c AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS copy FROM site_changes WHERE op = 'insert') WHERE copy = 1
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY site_name ORDER BY changed_at, change_id) AS rk,
+    SELECT *, row_number() OVER (PARTITION BY site_name, coalesce(display_name IS NOT NULL AND source_type IN ('deye', 'sunsynk'), false) ORDER BY changed_at, change_id) AS rk,
            site_name IN (SELECT site_name FROM sites) AS exists_already
     FROM c
 ), valid AS (

@@ -120,6 +120,12 @@ def assemble_cloud_poll(spark, base):
     return cloud.assemble_cloud_poll(r)
 
 
+def normalise_cloud(spark, base):
+    """Each cloud poll's payloads merged into one set of inverter measures."""
+    (r,) = _read(spark, base, "cloud_responses")
+    return cloud.normalise_cloud(cloud.assemble_cloud_poll(r)).select("poll_id", *cloud.MEASURES, "poll_success")
+
+
 def last_positive_temperature(spark, base):
     (r,) = _read(spark, base, "cloud_responses")
     return cloud.last_positive_temperature(r)
@@ -127,7 +133,7 @@ def last_positive_temperature(spark, base):
 
 def temperature_cadence(spark, base):
     (r,) = _read(spark, base, "cloud_responses")
-    return cloud.temperature_cadence(cloud.assemble_cloud_poll(r))
+    return cloud.temperature_cadence(r)
 
 
 def resolve_cloud_inverters(spark, base):

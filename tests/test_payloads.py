@@ -108,6 +108,19 @@ def test_battery_charge_fallback_without_flow(spark):
     assert row["battery_soc"] == 44.0 and row["poll_success"] is False
 
 
+def test_only_finite_numbers_and_numeric_strings_are_measures(spark):
+    values = {"1.5": 1.5, " 2 ": 2.0, "1e2": 100.0, 7: 7.0, -0.25: -0.25, "0": 0.0}
+    values |= dict.fromkeys(["NaN", "Infinity", "-Infinity", "1f", "0x10", "n/a", "", "1e999", None, True])
+    for sent, expected in values.items():
+        assert merged(spark, {"battery": {"voltage": sent}})["battery_voltage"] == expected, sent
+
+
+def test_repeated_responses_count_once(spark):
+    once = _poll(spark, {"flow": {"soc": 1}, "grid": {"fac": 50}})
+    polls = cloud.assemble_cloud_poll(once.unionByName(once)).collect()
+    assert [(r["elapsed_ms"], r["grid"]) for r in polls] == [(21, '{"fac":50}')]
+
+
 def test_failed_call_drops_the_poll(spark):
     assert cloud.assemble_cloud_poll(_poll(spark, {"flow": {"soc": 1}, "grid": {}}, {"grid": 502})).count() == 0
 
@@ -125,8 +138,7 @@ def test_temperature_cadence_every_fifth_poll(spark):
         t = utc(f"2024-02-10 10:{i:02d}:00")
         rows.append((f"p{i:02d}", t, "site_c", "SN-TEST-9", "flow", 200, json.dumps({"data": {"soc": 1}}), 5))
         rows.append((f"p{i:02d}", t, "site_c", "SN-TEST-9", "temp", 200, json.dumps({"data": {"infos": [{"records": [{"value": 30 + i}]}]}}), 5))
-    polls = cloud.assemble_cloud_poll(spark.createDataFrame(rows, CLOUD_RESPONSES))
-    out = cloud.temperature_cadence(polls).orderBy("poll_number").collect()
+    out = cloud.temperature_cadence(spark.createDataFrame(rows, CLOUD_RESPONSES)).orderBy("poll_number").collect()
     assert [r["poll_number"] for r in out if r["temp_poll"]] == [1, 6, 11]
     assert [r["inverter_temp"] for r in out if r["inverter_temp"] is not None] == [30.0, 35.0, 40.0]
 
@@ -192,5 +204,5 @@ def test_poll_keys_match_the_assembled_polls(spark, folder):
     responses = read_table(spark, os.path.join(data_root(), folder), "cloud_responses")
     keys = ["poll_id", "time", "site_name", "inverter_sn"]
     assert_same(cloud.poll_keys(responses).select(*keys), cloud.assemble_cloud_poll(responses).select(*keys).toPandas())
-    numbered = cloud.temperature_cadence(cloud.assemble_cloud_poll(responses)).select("poll_id", "poll_number", "temp_poll")
+    numbered = cloud.temperature_cadence(responses).select("poll_id", "poll_number", "temp_poll")
     assert_same(cloud.poll_numbers(responses), numbered.toPandas())

@@ -76,6 +76,17 @@ def test_validation_reasons(sites, changes):
     assert got == {1: None, 2: "duplicate site_name", 3: "missing display_name", 4: "bad source_type", 5: "duplicate site_name"}
 
 
+def test_an_invalid_proposal_does_not_block_a_later_valid_one(spark, sites, changes):
+    day = datetime(2024, 2, 3)
+    rows = [(k, day, "insert", "zeta", display, source) for k, display, source in [(20, None, "deye"), (21, "Zeta", "other"), (22, "Zeta", None), (23, "Zeta", "deye"), (24, "Zeta", "deye")]]
+    new = spark.createDataFrame(rows, "change_id long, changed_at timestamp, op string, site_name string, display_name string, source_type string")
+    all_changes = changes.unionByName(new, allowMissingColumns=True)
+    got = {r["change_id"]: r["reason"] for r in registry.validate_sites(sites, all_changes).collect()}
+    assert [got[k] for k in range(20, 25)] == ["missing display_name", "bad source_type", "missing source_type", None, "duplicate site_name"]
+    seeded = {r["site_name"] for r in registry.seed_sites(sites, all_changes).collect()}
+    assert seeded == {r["site_name"] for r in registry.apply_site_changes(sites, all_changes)[0].collect()}
+
+
 def test_seed_is_idempotent(sites, changes):
     once = registry.seed_sites(sites, changes)
     assert once.count() == 5
