@@ -297,14 +297,16 @@ def normalise_cloud(polls: DataFrame) -> DataFrame:
     return out.drop(*[f"_{n}_v" for n in names], "_pvs", "_iv", "_vip0", "_lvip0", "_bat_soc", "_load_pow")
 
 
-def cloud_readings(responses: DataFrame, sites: DataFrame, plants: DataFrame) -> DataFrame:
+def cloud_readings(responses: DataFrame, sites: DataFrame, plants: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Cloud polls as readings (before the cast to the stored types).
 
-    Polls of serials the registry does not resolve for an enabled cloud site are dropped.
+    Polls of serials the registry does not resolve for an enabled cloud site are
+    dropped. ``numbers`` (poll_id, poll_number, temp_poll) says which polls carry
+    temperatures; by default the responses are taken to be all there are.
     """
     polls = assemble_cloud_poll(responses)
     # Numbering reads only the small columns, so payloads are assembled once.
-    numbers = poll_numbers(responses)
+    numbers = poll_numbers(responses) if numbers is None else numbers
     names = resolve_cloud_inverters(sites, plants).select("site_name", "inverter_sn", "inverter_name")
     names = names.groupBy("site_name", "inverter_sn").agg(F.min("inverter_name").alias("inverter_name"))
     joined = polls.join(names, ["site_name", "inverter_sn"]).join(numbers, "poll_id", "left")

@@ -5,35 +5,39 @@ Three streams run side by side, one per landing folder:
 * register polls: each micro-batch is matched against the registry snapshot
   readable at that moment (re-read at least every ``refresh_s`` seconds; a
   failed read keeps the last good copy), decoded, conformed and written;
-* cloud responses: a stateful step numbers each inverter's polls across
-  batches (temperatures on every fifth poll), then polls are normalised,
-  named from the account responses and conformed;
-* weather responses: parsed, limited to weather sites, and throttled per site
-  with the last kept time held in state.
+* cloud responses: polls are assembled, numbered (temperatures on every fifth
+  poll), normalised, named from the account responses and conformed;
+* weather responses: parsed, limited to weather sites, and throttled per site.
 
 Every batch is written to folders named by batch id with overwrite, so a
 restart from the checkpoint neither loses nor repeats rows.
+
+A cloud poll's responses may be spread over files, and files may come in any
+order, while a poll's number and a weather row's fate depend on all that came
+before in time. Both streams therefore keep what has landed, by hour or day. A
+batch works out its own polls or fetches again together with the later ones of
+the same inverter or site, and says from when on older rows no longer count;
+readers leave those out. When everything comes in order, a batch reads the last
+hours only and replaces nothing.
 """
 
 from __future__ import annotations
 
 import time as _time
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pvfleet.functions.timebounds import DEFAULT_TZ
-from pvfleet.operators import cloud, registers, registry
-from pvfleet.plans.ingest import CHECKED_STORED, register_readings, weather_candidates
-from pvfleet.schemas import READING_COLUMNS, SITES, WEATHER, WEATHER_COLUMNS
+from pvfleet.operators import cloud, registers, registry, weather
+from pvfleet.plans.ingest import CHECKED_STORED, READINGS_STORED, register_readings, weather_candidates
+from pvfleet.schemas import CLOUD_RESPONSES, READING_COLUMNS, SITES, WEATHER, WEATHER_COLUMNS
 from pvfleet.session import work_dir
 from pvfleet.sources.tables import read_table, table_path
+from pvfleet.streaming.changelog import ChangeLog, read_if_written
 from pvfleet.streaming.common import batch_path, finish, read_stream, table_source, with_trigger, write_batch
-from pvfleet.streaming.stateful import _number_polls
 
 REFRESH_S = 300
 
@@ -110,108 +114,141 @@ def start_register_stream(
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
-# Payload columns carried through the cloud numbering step.
-_POLL_SCHEMA = (
-    "poll_id string, site_name string, inverter_sn string, time timestamp, poll_number long, temp_poll boolean, "
-    "dc_temp double, inverter_temp double, flow string, input string, battery string, grid string, load string, elapsed_ms long"
-)
-
-
-def _number_with_payloads(key, frames, state: GroupState):
-    frames = list(frames)
-    pdf = pd.concat(frames, ignore_index=True)
-    numbered = list(_number_polls(key, iter([pdf[["poll_id", "time", "site_name", "inverter_sn", "endpoint", "status", "value"]]]), state))
-    if not numbered:
-        return
-    out = numbered[0]
-    dedup = pdf.drop_duplicates(subset=["poll_id", "endpoint"])
-    for ep in ("flow", "input", "battery", "grid", "load"):
-        out[ep] = out["poll_id"].map(dedup[dedup["endpoint"] == ep].set_index("poll_id")["data"])
-    out["elapsed_ms"] = out["poll_id"].map(dedup.groupby("poll_id")["elapsed_ms"].sum()).astype("int64")
-    yield out
-
-
-def start_cloud_stream(spark, source, sites: DataFrame, plants: DataFrame, readings, rejects, checkpoint, trigger=None, tz=DEFAULT_TZ):
-    responses = read_stream(spark, source, "cloud_responses")
-    r = responses.select(
-        "poll_id",
-        "time",
-        "site_name",
-        "inverter_sn",
-        "endpoint",
-        "status",
-        "elapsed_ms",
-        cloud._data_text().alias("data"),
-    ).withColumn("value", F.when(F.col("endpoint").isin(*cloud.TEMPERATURE_ENDPOINTS), cloud.last_positive(F.col("data"))))
-    numbered = r.groupBy("site_name", "inverter_sn").applyInPandasWithState(
-        _number_with_payloads, _POLL_SCHEMA, "polls long, last_time timestamp", "append", GroupStateTimeout.NoTimeout
-    )
-    staging = f"{checkpoint}-staging"
-    names = cloud.resolve_cloud_inverters(sites, plants).groupBy("site_name", "inverter_sn").agg(F.min("inverter_name").alias("inverter_name"))
+BATCH = T.StructField("batch", T.LongType())
+CLOUD_KEYS = ["site_name", "inverter_sn"]
+POLL_COUNTS = "site_name string, inverter_sn string, hour long, kept long, version long"
+LAST_KEPT = "site_name string, day date, last timestamp, version long"
 
-    def each(batch: DataFrame, batch_id: int):
-        polls = batch.withColumnsRenamed({"dc_temp": "cadence_dc_temp", "inverter_temp": "cadence_inverter_temp"})
-        rows = cloud.normalise_cloud(polls.join(names, ["site_name", "inverter_sn"])).withColumns(
-            {"source_type": F.lit("sunsynk"), "poll_duration_ms": F.col("elapsed_ms").try_cast("int")}
-        )
-        _write_checked(registers.conform(rows.select(*READING_COLUMNS)), batch_id, readings, rejects, staging, tz)
 
-    writer = numbered.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each)
-    return finish(with_trigger(writer, trigger).start(), trigger)
+def newest_version(keys: list[str]):
+    """Keeps the row with the highest version of each key."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in (*keys, "version")]
+        return rows.groupBy(*keys).agg(F.max(F.struct("version", *rest)).alias("n")).select(*keys, *[f"n.{c}" for c in rest], "n.version")
 
-_WEATHER_KEPT = ", ".join(
-    [
-        "time timestamp",
-        "site_name string",
-        "temp_c decimal(5,1)",
-        "feels_like_c decimal(5,1)",
-        "cloud_cover int",
-        "precipitation decimal(6,2)",
-        "wind_speed decimal(6,1)",
-        "wind_direction int",
-        "humidity int",
-        "weather_code int",
-        "uv_index decimal(4,1)",
-        "sunrise timestamp",
-        "sunset timestamp",
-        "solar_rad decimal(8,2)",
-        "is_day boolean",
-    ]
-)
+    return newest
 
 
-def _throttle_rows(key, frames, state: GroupState, seconds: int = 900):
-    import numpy as np
+class Landed:
+    """Rows that a stream has received, by period, each batch in folders of its own."""
 
-    from pvfleet.streaming.stateful import throttle_frame
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, period: str, kind: T.DataType):
+        self.spark, self.root, self.period = spark, root, period
+        self.schema = T.StructType([*schema.fields, T.StructField(period, kind), BATCH])
 
-    (site,) = key
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf["_t"] = pdf["time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    pdf = pdf.sort_values(["_t"], kind="mergesort").drop_duplicates(subset=["_t"])
-    last = None
-    kept_before = 0
-    if state.exists:
-        last_time, kept_before = state.get
-        last = int(pd.Timestamp(last_time).value // 1000)
-        pdf = pdf[pdf["_t"] >= last]
-    kept, last = throttle_frame(pdf["_t"].to_numpy(), last, seconds * 1_000_000)
-    if not kept:
-        return
-    state.update((pd.Timestamp(last, unit="us"), kept_before + len(kept)))
-    yield pdf[pdf["_t"].isin(kept)].drop(columns=["_t"])
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.period, "batch").parquet(self.root)
 
+    def read(self, periods: DataFrame) -> DataFrame:
+        """The rows of the given periods, of which at least one must have some; no other folder is listed."""
+        names = ",".join(sorted(str(r[0]) for r in periods.distinct().collect()))
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(f"{self.root}/{self.period}={{{names}}}")
 
-def start_weather_stream(spark, source, sites: DataFrame, weather_out, checkpoint, trigger=None, seconds=900, tz=DEFAULT_TZ):
-    parsed = weather_candidates(read_stream(spark, source, "weather_responses"), sites, tz)
-    good = parsed.filter("_readable").drop("_readable")
-    kept = good.groupBy("site_name").applyInPandasWithState(
-        (lambda k, f, s: _throttle_rows(k, f, s, seconds)), _WEATHER_KEPT, "last_time timestamp, kept long", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = kept.select(*WEATHER_COLUMNS).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda b, i: write_batch(b, weather_out, i)
-    )
+
+def replace_older(since: DataFrame, out: str, batch_id: int) -> None:
+    """Make rows under ``out`` from earlier batches void for the keys of ``since`` from its time on."""
+    if not since.isEmpty():
+        write_batch(since.withColumn("by", F.lit(batch_id).cast("long")), f"{out}/_replaced", batch_id)
+
+
+def without_replaced(rows: DataFrame, out: str, keys: list[str]) -> DataFrame:
+    """Rows (with their ``batch``) that no later batch has worked out again."""
+    schema = T.StructType([*[rows.schema[k] for k in keys], T.StructField("since", T.TimestampType()), T.StructField("by", T.LongType())])
+    replaced = read_if_written(rows.sparkSession, f"{out}/_replaced", schema).alias("x")
+    same = [F.col(f"r.{k}") == F.col(f"x.{k}") for k in keys]
+    return rows.alias("r").join(replaced, [*same, F.col("r.time") >= F.col("x.since"), F.col("r.batch") < F.col("x.by")], "left_anti")
+
+
+def start_cloud_stream(
+    spark, source, sites: DataFrame, plants: DataFrame, readings, rejects, checkpoint, trigger=None, tz=DEFAULT_TZ, max_files_per_trigger=None
+):
+    """Cloud responses to readings, equal to the batch ingest of all that has landed.
+
+    A poll's responses may be up to an hour apart in time.
+    """
+    landed = Landed(spark, f"{checkpoint}-landed", CLOUD_RESPONSES, "hour", T.LongType())
+    counts = ChangeLog(spark, f"{checkpoint}-counts", POLL_COUNTS, newest_version([*CLOUD_KEYS, "hour"]))
+    hour = F.floor(F.unix_seconds("time") / 3600)
+
+    def each(batch: DataFrame, batch_id: int):
+        rows = batch.withColumn("hour", hour)
+        new = rows.groupBy(*CLOUD_KEYS).agg((F.min("hour") - 1).alias("start"))
+        if new.isEmpty():
+            return
+        landed.add(rows, batch_id)
+        known = counts.read().join(new, CLOUD_KEYS)
+        later = known.filter("hour >= start")
+        hours = rows.select("hour").union(later.select("hour"))
+        stored = landed.read(hours.union(hours.select(F.col("hour") - 1))).join(new, CLOUD_KEYS).filter("hour >= start - 1")
+
+        polls = stored.groupBy("poll_id", *CLOUD_KEYS, "start").agg(
+            F.max("time").alias("time"),
+            F.min("time").alias("first"),
+            (cloud._failed() == 0).cast("long").alias("kept"),
+            (F.max("batch") == batch_id).alias("touched"),
+            (F.min("batch") < batch_id).alias("seen"),
+        )
+        path = batch_path(f"{checkpoint}-polls", batch_id)
+        polls.withColumn("hour", hour).filter("hour >= start").write.mode("overwrite").parquet(path)
+        polls = spark.read.parquet(path)
+
+        since = polls.filter("touched").groupBy(*CLOUD_KEYS).agg(F.min("first").alias("since"))
+        before = known.filter("hour < start").groupBy(*CLOUD_KEYS).agg(F.sum("kept").alias("before"))
+        again = polls.join(since, CLOUD_KEYS).join(before, CLOUD_KEYS, "left")
+        number = F.coalesce("before", F.lit(0)) + F.sum("kept").over(Window.partitionBy(*CLOUD_KEYS).orderBy("time", "poll_id"))
+        numbers = again.withColumn("poll_number", number).filter("time >= since AND kept = 1").select(
+            "poll_id", "poll_number", ((F.col("poll_number") - 1) % cloud.TEMPERATURE_EVERY == 0).alias("temp_poll")
+        )
+        responses = stored.join(numbers, "poll_id", "left_semi").select(*CLOUD_RESPONSES.fieldNames())
+        checked = registers.conform(cloud.cloud_readings(responses, sites, plants, numbers))
+        _write_checked(checked, batch_id, readings, rejects, f"{checkpoint}-staging", tz)
+        replace_older(again.filter("time >= since AND seen").select(*CLOUD_KEYS, "since").distinct(), readings, batch_id)
+
+        # An hour whose polls have all moved or failed counts none.
+        emptied = later.select(*CLOUD_KEYS, "hour", F.lit(0).cast("long").alias("kept"))
+        kept = polls.select(*CLOUD_KEYS, "hour", "kept").union(emptied).groupBy(*CLOUD_KEYS, "hour").agg(F.sum("kept").alias("kept"))
+        counts.write(kept.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+    responses = read_stream(spark, source, "cloud_responses", max_files_per_trigger)
+    writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
+def start_weather_stream(
+    spark, source, sites: DataFrame, weather_out, checkpoint, trigger=None, seconds=900, tz=DEFAULT_TZ, max_files_per_trigger=None
+):
+    """Weather responses to spaced weather rows, equal to the batch ingest of all that has landed."""
+    landed = Landed(spark, f"{checkpoint}-landed", WEATHER, "day", T.DateType())
+    last_kept = ChangeLog(spark, f"{checkpoint}-last", LAST_KEPT, newest_version(["site_name", "day"]))
+
+    def each(batch: DataFrame, batch_id: int):
+        day = F.to_date("time")
+        rows = batch.filter("_readable").select(*WEATHER_COLUMNS).withColumn("day", day)
+        new = rows.groupBy("site_name").agg(F.min("time").alias("since"), F.min("day").alias("start"))
+        if new.isEmpty():
+            return
+        landed.add(rows, batch_id)
+        known = last_kept.read().join(new, "site_name")
+        later = known.filter("day >= start")
+        stored = landed.read(rows.select("day").union(later.select("day"))).join(new, "site_name").filter("day >= start")
+        # The last row kept before these days decides which of them is kept first.
+        anchor = known.filter("day < start").groupBy("site_name").agg(F.max("last").alias("time")).filter("time IS NOT NULL")
+        chain = stored.select(*WEATHER_COLUMNS).unionByName(anchor, allowMissingColumns=True)
+        path = batch_path(f"{checkpoint}-kept", batch_id)
+        weather.keep_throttled(chain, seconds).write.mode("overwrite").parquet(path)
+        kept = spark.read.schema(WEATHER).parquet(path).join(new, "site_name").withColumn("day", day).filter("day >= start")
+
+        write_batch(kept.filter("time >= since").select(*WEATHER_COLUMNS), weather_out, batch_id)
+        seen = stored.filter((F.col("time") >= F.col("since")) & (F.col("batch") < batch_id))
+        replace_older(seen.select("site_name", "since").distinct(), weather_out, batch_id)
+        days = later.select("site_name", "day", F.lit(None).cast("timestamp").alias("last")).union(kept.select("site_name", "day", "time"))
+        days = days.groupBy("site_name", "day").agg(F.max("last").alias("last"))
+        last_kept.write(days.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+    parsed = weather_candidates(read_stream(spark, source, "weather_responses", max_files_per_trigger), sites, tz)
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
@@ -238,25 +275,32 @@ def start_ingest(
     checkpoint: str,
     trigger: str | None = "60 seconds",
     tz: str = DEFAULT_TZ,
+    max_files_per_trigger: int | None = None,
 ):
-    """Start the ingest streams; returns their queries (already finished when ``trigger`` is None)."""
+    """Start the ingest streams; returns their queries (already finished when ``trigger`` is None).
+
+    ``max_files_per_trigger`` bounds the batches that work off a backlog.
+    """
     sites = spark.read.schema(SITES).parquet(sites_path)
     return [
         start_register_stream(spark, landing["register_polls"], sites_path, register_map, f"{readings}/feed=register", f"{rejects}/feed=register", f"{checkpoint}/register", trigger, tz),
-        start_cloud_stream(spark, landing["cloud_responses"], sites, plants, f"{readings}/feed=cloud", f"{rejects}/feed=cloud", f"{checkpoint}/cloud", trigger, tz),
-        start_weather_stream(spark, landing["weather_responses"], sites, weather_out, f"{checkpoint}/weather", trigger, tz=tz),
+        start_cloud_stream(spark, landing["cloud_responses"], sites, plants, f"{readings}/feed=cloud", f"{rejects}/feed=cloud", f"{checkpoint}/cloud", trigger, tz, max_files_per_trigger),
+        start_weather_stream(spark, landing["weather_responses"], sites, weather_out, f"{checkpoint}/weather", trigger, tz=tz, max_files_per_trigger=max_files_per_trigger),
         start_refused_weather_stream(spark, landing["weather_responses"], sites, f"{rejects}/feed=weather", f"{checkpoint}/weather-refused", trigger, tz),
     ]
 
 
 def ingested_readings(spark: SparkSession, readings: str) -> DataFrame:
-    from pvfleet.plans.ingest import READINGS_STORED
-
-    return spark.read.schema(READINGS_STORED).parquet(readings).select(*READING_COLUMNS)
+    """The readings that the ingest streams have written, each in its newest version."""
+    schema = T.StructType([*READINGS_STORED.fields, BATCH])
+    cloud_rows = without_replaced(read_if_written(spark, f"{readings}/feed=cloud", schema), f"{readings}/feed=cloud", CLOUD_KEYS)
+    return read_if_written(spark, f"{readings}/feed=register", schema).unionByName(cloud_rows).select(*READING_COLUMNS)
 
 
 def ingested_weather(spark: SparkSession, weather_out: str) -> DataFrame:
-    return spark.read.schema(WEATHER).parquet(weather_out).select(*WEATHER_COLUMNS)
+    """The weather rows that the ingest streams have written, each in its newest version."""
+    rows = read_if_written(spark, weather_out, T.StructType([*WEATHER.fields, BATCH]))
+    return without_replaced(rows, weather_out, ["site_name"]).select(*WEATHER_COLUMNS)
 
 
 def stream_ingest(spark, base, tz=DEFAULT_TZ):

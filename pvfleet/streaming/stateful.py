@@ -5,14 +5,16 @@ Both keep one small state per key in Spark's checkpointed state store through
 time per weather site. Each micro-batch's rows of a key arrive as pandas
 frames, are ordered, and are decided against the state.
 
-Cloud polls are numbered as their responses arrive; the responses of one poll
-are expected in the same micro-batch (the collector lands a poll's responses
-together). A poll older than the last numbered one still gets the next number,
-so earlier output is never renumbered.
+Cloud polls are numbered as their responses arrive. The state also keeps what
+is known of the polls of the last hour, so that responses of a poll may be spread
+over several micro-batches: a later one updates the poll's own row. A poll older
+than the last numbered one still gets the next number, so earlier output is
+never renumbered.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +25,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pvfleet.operators import cloud, weather
 from pvfleet.session import work_dir
+from pvfleet.streaming.changelog import ChangeLog
 from pvfleet.streaming.common import finish, read_stream, table_source, with_trigger
 
 CADENCE_SCHEMA = (
     "poll_id string, site_name string, inverter_sn string, time timestamp, poll_number long, "
     "temp_poll boolean, dc_temp double, inverter_temp double"
 )
-CADENCE_STATE = "polls long, last_time timestamp"
+#: Polls numbered so far, and the polls of the last hour as JSON.
+CADENCE_STATE = "polls long, recent string"
+RECENT_US = 3_600_000_000
 
 THROTTLE_SCHEMA = "site_name string, time timestamp, kept_index long"
 THROTTLE_STATE = "last_time timestamp, kept long"
@@ -44,55 +49,59 @@ def response_values(responses: DataFrame) -> DataFrame:
     return responses.select("poll_id", "time", "site_name", "inverter_sn", "endpoint", "status", temp.alias("value"))
 
 
-def assemble_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One pandas row per kept poll (time, temperatures), failed polls dropped, in poll order."""
-    pdf = pdf.drop_duplicates(subset=["poll_id", "endpoint"])
-    status = pdf["status"]
-    failed = status.isna() | ~status.isin(list(cloud.OK_STATUSES))
-    bad = set(pdf.loc[failed, "poll_id"])
-    pdf = pdf[~pdf["poll_id"].isin(bad)]
-    if pdf.empty:
-        return pd.DataFrame(columns=["poll_id", "time", "dc", "temp", "ac"])
-    ok = pdf["status"] == 200
-
-    def value_of(endpoint):
-        v = pdf[ok & (pdf["endpoint"] == endpoint)].groupby("poll_id")["value"].max()
-        return v
-
-    polls = pdf.groupby("poll_id").agg(time=("time", "max")).reset_index()
-    for col, ep in (("dc", "dc_temp"), ("temp", "temp"), ("ac", "ac_temp")):
-        polls[col] = polls["poll_id"].map(value_of(ep))
-    return polls.sort_values(["time", "poll_id"], kind="mergesort").reset_index(drop=True)
+def add_responses(recent: dict[str, dict], frames: Iterator[pd.DataFrame]) -> set[str]:
+    """Add responses to what is known of their polls; returns the ids of those polls."""
+    touched = set()
+    for pdf in frames:
+        times = pdf["time"].to_numpy(dtype="datetime64[us]").astype(np.int64).tolist()
+        for poll_id, time, endpoint, status, value in zip(pdf["poll_id"], times, pdf["endpoint"], pdf["status"], pdf["value"]):
+            poll = recent.setdefault(poll_id, {"time": time, "number": None, "failed": False})
+            poll["time"] = max(poll["time"], time)
+            poll["failed"] |= status not in cloud.OK_STATUSES
+            if status == 200 and not pd.isna(value):
+                poll[endpoint] = max(value, poll.get(endpoint, value))
+            touched.add(poll_id)
+    return touched
 
 
 def _number_polls(key, frames: Iterator[pd.DataFrame], state: GroupState, every: int = cloud.TEMPERATURE_EVERY) -> Iterator[pd.DataFrame]:
     site, sn = key
-    pdf = pd.concat(list(frames), ignore_index=True)
-    polls = assemble_frame(pdf)
-    count = int(state.get[0]) if state.exists else 0
-    if polls.empty:
-        return
-    numbers = np.arange(count + 1, count + 1 + len(polls), dtype=np.int64)
-    temp_poll = (numbers - 1) % every == 0
-    inv = polls["temp"].where(polls["temp"].notna(), polls["ac"])
-    out = pd.DataFrame(
-        {
-            "poll_id": polls["poll_id"],
-            "site_name": site,
-            "inverter_sn": sn,
-            "time": polls["time"],
-            "poll_number": numbers,
-            "temp_poll": temp_poll,
-            "dc_temp": polls["dc"].where(temp_poll),
-            "inverter_temp": inv.where(temp_poll),
-        }
-    )
-    state.update((int(numbers[-1]), polls["time"].max()))
-    yield out
+    count, text = state.get if state.exists else (0, "{}")
+    recent = json.loads(text)
+    touched = add_responses(recent, frames)
+    in_order = sorted(touched, key=lambda i: (recent[i]["time"], i))
+    # A poll that turns out to have failed gives its number back if it was the last one.
+    for poll in sorted((recent[i] for i in touched if recent[i]["failed"] and recent[i]["number"]), key=lambda p: -p["number"]):
+        count -= poll["number"] == count
+        poll["number"], poll["void"] = None, True
+    for poll in (recent[i] for i in in_order):
+        if not poll["failed"] and poll["number"] is None:
+            count += 1
+            poll["number"] = count
+    newest = max(p["time"] for p in recent.values())
+    kept = {i: p for i, p in recent.items() if p["time"] > newest - RECENT_US}
+    state.update((count, json.dumps(kept)))
+
+    rows = []
+    for poll_id in in_order:
+        poll = recent[poll_id]
+        if poll["failed"] and "void" not in poll:
+            continue
+        number = poll["number"]
+        temp_poll = None if number is None else (number - 1) % every == 0
+        inverter = poll.get("temp", poll.get("ac_temp"))
+        values = (poll.get("dc_temp"), inverter) if temp_poll else (None, None)
+        rows.append((poll_id, site, sn, pd.Timestamp(poll["time"], unit="us"), number, temp_poll, *values))
+    if rows:
+        out = pd.DataFrame(rows, columns=[f.split()[0] for f in CADENCE_SCHEMA.split(", ")])
+        yield out.astype({"poll_number": "Int64", "temp_poll": "boolean", "dc_temp": "float64", "inverter_temp": "float64"})
 
 
 def cadence_stream(responses: DataFrame) -> DataFrame:
-    """Numbered cloud polls with temperatures on every fifth poll, state carried across batches."""
+    """Numbered cloud polls with temperatures on every fifth poll, state carried across batches.
+
+    A poll comes again when later responses change it; without a number if it has failed.
+    """
     return (
         response_values(responses)
         .groupBy("site_name", "inverter_sn")
@@ -100,17 +109,34 @@ def cadence_stream(responses: DataFrame) -> DataFrame:
     )
 
 
+def cadence_log(spark: SparkSession, out: str) -> ChangeLog:
+    """The newest version of every numbered poll."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        columns = [c for c in rows.columns if c not in ("poll_id", "version")]
+        return rows.groupBy("poll_id").agg(F.max(F.struct("version", *columns)).alias("n")).select("poll_id", "n.*")
+
+    return ChangeLog(spark, out, CADENCE_SCHEMA + ", version long", newest)
+
+
 def start_temperature_cadence(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str | None = "60 seconds", max_files_per_trigger=None):
     stream = cadence_stream(read_stream(spark, source, "cloud_responses", max_files_per_trigger))
-    q = stream.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return finish(with_trigger(q, trigger).start(), trigger)
+    log = cadence_log(spark, out)
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda b, i: log.write(b.withColumn("version", F.lit(i).cast("long")), i))
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
+def numbered_polls(spark: SparkSession, out: str) -> DataFrame:
+    """The polls that the cadence stream has numbered so far."""
+    return cadence_log(spark, out).read().filter("poll_number IS NOT NULL").drop("version")
 
 
 def stream_temperature_cadence(spark, base):
-    """Run the cadence stream over the bundled cloud responses; returns the numbered polls."""
+    """Run the cadence stream over the landed cloud responses; returns the numbered polls."""
     out, ckpt = work_dir(spark, "cadence"), work_dir(spark, "cadence-checkpoint")
     start_temperature_cadence(spark, table_source(base, "cloud_responses"), out, ckpt, trigger=None)
-    return spark.read.schema(CADENCE_SCHEMA).parquet(out)
+    return numbered_polls(spark, out)
 
 
 # ---------------------------------------------------------------- weather throttle

@@ -1,8 +1,8 @@
 """Streaming live flow, minute series and day counters over the readings stream.
 
 * Live flow keeps the newest row per inverter (state bounded by the number of
-  inverters) as a changelog of updated keys; the site roll-up is the batch
-  ``live_flow`` over the current newest rows.
+  inverters) as a log of changed keys with snapshots; the site roll-up is the
+  batch ``live_flow`` over the current newest rows.
 * Minute series are tumbling one-minute event-time windows with a watermark,
   chained from per-inverter means to per-site sums, appended once per closed
   minute through the file sink.
@@ -24,7 +24,8 @@ from pvfleet.operators.readings import TIE_BREAK, pv_total
 from pvfleet.schemas import READINGS
 from pvfleet.session import work_dir
 from pvfleet.sources.tables import read_table
-from pvfleet.streaming.common import finish, late_rows, read_stream, table_source, with_trigger, write_batch
+from pvfleet.streaming.changelog import ChangeLog
+from pvfleet.streaming.common import finish, late_rows, read_stream, table_source, with_trigger
 
 WATERMARK = "10 minutes"
 
@@ -32,36 +33,38 @@ WATERMARK = "10 minutes"
 # ---------------------------------------------------------------- live flow
 
 
+LIVE_ORDER = ["time", *TIE_BREAK]
+
+
+def newest_live(rows: DataFrame) -> DataFrame:
+    """Newest live row per inverter."""
+    rest = [c for c in live.LIVE_COLUMNS if c not in LIVE_ORDER]
+    return rows.groupBy("site_name", "inverter_name").agg(F.max(F.struct(*LIVE_ORDER, *rest)).alias("newest")).select("newest.*")
+
+
+def live_log(spark: SparkSession, out: str, every: int = 100) -> ChangeLog:
+    return ChangeLog(spark, out, T.StructType([f for f in READINGS.fields if f.name in live.LIVE_COLUMNS]), newest_live, every=every)
+
+
 def start_live_state(
-    spark: SparkSession, source: str, out: str, checkpoint: str, as_of=None, trigger: str | None = "10 seconds"
+    spark: SparkSession, source: str, out: str, checkpoint: str, as_of=None, trigger: str | None = "10 seconds", snapshot_every: int = 100
 ):
-    """Keep each inverter's newest reading from a readings stream, as a changelog under ``out``.
+    """Keep each inverter's newest reading from a readings stream under ``out``.
 
     Rows after ``as_of`` (when given) are ignored; a late row older than the
-    kept one never replaces it, because the state is a maximum.
+    kept one never replaces it, because the newest row is a maximum.
     """
     rows = read_stream(spark, source, "solar_readings").select(*live.LIVE_COLUMNS)
     if as_of is not None:
         rows = rows.filter(F.col("time") <= F.lit(instant(as_of)))
-    order = ["time", *TIE_BREAK]
-    rest = [c for c in live.LIVE_COLUMNS if c not in order]
-    state = rows.groupBy("site_name", "inverter_name").agg(F.max(F.struct(*order, *rest)).alias("newest"))
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda b, i: write_batch(b.select("newest.*"), out, i))
-    )
+    log = live_log(spark, out, snapshot_every)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda b, i: log.write(newest_live(b), i))
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 def newest_rows(spark: SparkSession, out: str, as_of) -> DataFrame:
-    """Newest row per inverter from the live-state changelog, where it is recent enough to be live at ``as_of``."""
-    schema = [f for f in READINGS.fields if f.name in live.LIVE_COLUMNS]
-    log = restrict(spark.read.schema(T.StructType(schema)).parquet(out), scope_bounds("live", as_of))
-    order = ["time", *TIE_BREAK]
-    rest = [c for c in live.LIVE_COLUMNS if c not in order]
-    m = log.groupBy("site_name", "inverter_name").agg(F.max(F.struct(*order, *rest)).alias("n"))
-    return m.select("n.*")
+    """Newest row per inverter from the live log, where it is recent enough to be live at ``as_of``."""
+    return newest_live(restrict(live_log(spark, out).rows(), scope_bounds("live", as_of)))
 
 
 def live_from_state(spark: SparkSession, out: str, sites: DataFrame, as_of) -> DataFrame:
@@ -157,7 +160,14 @@ def newest_counters(rows: DataFrame) -> DataFrame:
     return newest.select(*COUNTER_KEYS, "newest.*")
 
 
-def start_day_counters(spark: SparkSession, source: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ, trigger: str | None = "60 seconds"):
+def counter_log(spark: SparkSession, out: str, every: int = 100) -> ChangeLog:
+    stored = T.StructType([READINGS[c] for c in ("site_name", "inverter_name", *COUNTER_ROW)]).add("local_date", "date")
+    return ChangeLog(spark, out, stored, newest_counters, ["local_date"], every)
+
+
+def start_day_counters(
+    spark: SparkSession, source: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ, trigger: str | None = "60 seconds", snapshot_every: int = 100
+):
     """Write every trigger's newest counters per inverter and local day to a log under ``out``.
 
     Rows without a PV counter are ignored. Days may arrive in any order and at
@@ -166,16 +176,14 @@ def start_day_counters(spark: SparkSession, source: str, out: str, checkpoint: s
     """
     rows = read_stream(spark, source, "solar_readings").filter(F.col("daily_pv_energy").isNotNull())
     rows = rows.select("site_name", "inverter_name", local_date_col("time", tz).alias("local_date"), *COUNTER_ROW)
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda b, i: write_batch(newest_counters(b), out, i, ["local_date"])
-    )
+    log = counter_log(spark, out, snapshot_every)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda b, i: log.write(newest_counters(b), i))
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 def day_counters_from_log(spark: SparkSession, out: str) -> DataFrame:
     """The newest counters per inverter and local day; a filter on ``local_date`` reads only its folders."""
-    stored = T.StructType([READINGS[c] for c in ("site_name", "inverter_name", *COUNTER_ROW)]).add("local_date", "date")
-    return newest_counters(spark.read.schema(stored).parquet(out)).select(*COUNTER_KEYS, "time", *COUNTER_COLUMNS)
+    return counter_log(spark, out).read().select(*COUNTER_KEYS, "time", *COUNTER_COLUMNS)
 
 
 def stream_day_counters(spark, base, tz=DEFAULT_TZ):

@@ -14,6 +14,7 @@ from pvfleet.plans import ingest
 from pvfleet.sources.tables import read_table, table_path
 from pvfleet.streaming import ingest as stream_ingest
 from pvfleet.streaming import stateful, views
+from pvfleet.streaming.changelog import ChangeLog
 
 
 def land(spark, base, name, folder, parts=3, time_col="time"):
@@ -59,8 +60,8 @@ def test_cadence_and_throttle_across_files_and_restart(spark, sf0001, tmp):
         start(spark, landing, out, ckpt, trigger=None, max_files_per_trigger=1)
         write_part(parts[2], landing)
         start(spark, landing, out, ckpt, trigger=None, max_files_per_trigger=1)
-        schema = stateful.CADENCE_SCHEMA if name == "cloud_responses" else stateful.THROTTLE_SCHEMA
-        got = spark.read.schema(schema).parquet(out)
+        cadence = name == "cloud_responses"
+        got = stateful.numbered_polls(spark, out) if cadence else spark.read.schema(stateful.THROTTLE_SCHEMA).parquet(out)
         assert same_bag(got, batch(spark, sf0001)), name
 
 
@@ -120,6 +121,68 @@ def test_ingest_stream_equals_batch_ingest_after_restart(spark, sf0001, tmp):
     assert same_bag(stream_ingest.ingested_weather(spark, weather_out), ingest.ingest_weather(spark, sf0001))
 
 
+def test_ingest_does_not_depend_on_files_or_their_order(spark, sf0001, tmp):
+    """Files that cut polls in half, overlap and arrive in reverse, with a restart after each."""
+    landing = {n: os.path.join(tmp, "mixed", n) for n in ("register_polls", "cloud_responses", "weather_responses")}
+    readings, weather_out, rejects, ckpt = (os.path.join(tmp, x) for x in ("mr", "mw", "mx", "mc"))
+    args = (table_path(sf0001, "sites"), read_table(spark, sf0001, "cloud_plants"), read_table(spark, sf0001, "register_map"))
+    tables = {n: land(spark, sf0001, n, None, parts=2) for n in landing}
+    # The first and last files of each half hold different responses of the same polls; some come in both.
+    half = F.pmod(F.crc32("endpoint"), F.lit(4))
+    clouds = [p.filter(c) for p in reversed(tables["cloud_responses"]) for c in (half <= 2, half >= 2)]
+    odd = F.pmod(F.unix_seconds("time"), F.lit(7)) < 3
+    weathers = [p.filter(c) for p in reversed(tables["weather_responses"]) for c in (odd, ~odd)]
+    for k in range(4):
+        write_part(clouds[k], landing["cloud_responses"])
+        write_part(weathers[k], landing["weather_responses"])
+        if k < 2:
+            write_part(tables["register_polls"][1 - k], landing["register_polls"])
+        stream_ingest.start_ingest(spark, landing, *args, readings, weather_out, rejects, ckpt, trigger=None)
+    assert same_bag(stream_ingest.ingested_readings(spark, readings), ingest.union_sources(spark, sf0001))
+    assert same_bag(stream_ingest.ingested_weather(spark, weather_out), ingest.ingest_weather(spark, sf0001))
+
+
+def test_a_poll_over_two_files_keeps_its_number(spark, sf0001, tmp):
+    landing, out, ckpt = (os.path.join(tmp, "halves", x) for x in ("landing", "out", "ckpt"))
+    half = F.pmod(F.crc32("endpoint"), F.lit(2)) == 0
+    for part in land(spark, sf0001, "cloud_responses", landing, parts=3):
+        for c in (half, ~half):
+            write_part(part.filter(c), landing)
+            stateful.start_temperature_cadence(spark, landing, out, ckpt, trigger=None)
+    got = stateful.numbered_polls(spark, out)
+    failed = read_table(spark, sf0001, "cloud_responses").groupBy("site_name", "inverter_sn").agg(F.max((F.col("status").isNull() | ~F.col("status").isin(200, 404)).cast("int")).alias("f"))
+    whole = failed.filter("f = 0").drop("f")
+    want = ingest.temperature_cadence(spark, sf0001)
+    assert same_bag(got.select("poll_id"), want.select("poll_id"))
+    assert same_bag(got.join(whole, ["site_name", "inverter_sn"]), want.join(whole, ["site_name", "inverter_sn"]))
+
+
+def test_readers_open_the_snapshot_and_later_batches_only(spark, tmp):
+    schema = "key long, value long"
+    newest = lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
+    make = lambda: ChangeLog(spark, os.path.join(tmp, "log"), schema, newest, every=4)
+    log, want = make(), {}
+    for i in range(10):
+        if i == 5:
+            log = make()
+        changed = {i % 3: i, 100 + i: i}
+        want |= changed
+        log.write(spark.createDataFrame(list(changed.items()), schema), i)
+    assert dict(map(tuple, log.read().collect())) == want
+    files = log.rows().inputFiles()
+    assert log.snapshot == 7 and all("snapshot=7" in f or "after=7" in f for f in files)
+
+    # A snapshot that was being written when its run ended counts for nothing, and its batch is written again.
+    log.rows().limit(1).write.parquet(os.path.join(tmp, "log", "snapshot=11"))
+    restarted = make()
+    assert restarted.snapshot == 7 and dict(map(tuple, restarted.read().collect())) == want
+    for i in (9, 10, 11):
+        changed = {i % 3: i, 100 + i: i}
+        want |= changed
+        restarted.write(spark.createDataFrame(list(changed.items()), schema), i)
+    assert restarted.snapshot == 11 and dict(map(tuple, make().read().collect())) == want
+
+
 def test_registry_outlives_an_unreadable_snapshot(spark, sf0001, tmp):
     copies = os.path.join(tmp, "registry")
     first = stream_ingest.RegistryCache(spark, table_path(sf0001, "sites"), copies)
