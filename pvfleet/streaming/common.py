@@ -64,13 +64,3 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
         if query.exception() is not None:
             raise query.exception()
     return query
-
-
-def late_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped for arriving behind the watermark."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else getattr(op, "numRowsDroppedByWatermark", 0)
-            total += int(n or 0)
-    return total

@@ -36,7 +36,7 @@ from pvfleet.plans.ingest import CHECKED_STORED, READINGS_STORED, register_readi
 from pvfleet.schemas import CLOUD_RESPONSES, READING_COLUMNS, SITES, WEATHER, WEATHER_COLUMNS
 from pvfleet.session import work_dir
 from pvfleet.sources.tables import read_table, table_path
-from pvfleet.streaming.changelog import ChangeLog, read_if_written
+from pvfleet.streaming.changelog import BATCH, ChangeLog, Landed, read_if_written
 from pvfleet.streaming.common import batch_path, finish, read_stream, table_source, with_trigger, write_batch
 
 REFRESH_S = 300
@@ -114,7 +114,6 @@ def start_register_stream(
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
-BATCH = T.StructField("batch", T.LongType())
 CLOUD_KEYS = ["site_name", "inverter_sn"]
 POLL_COUNTS = "site_name string, inverter_sn string, hour long, kept long, version long"
 LAST_KEPT = "site_name string, day date, last timestamp, version long"
@@ -130,23 +129,6 @@ def newest_version(keys: list[str]):
     return newest
 
 
-class Landed:
-    """Rows that a stream has received, by period, each batch in folders of its own."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, period: str, kind: T.DataType):
-        self.spark, self.root, self.period = spark, root, period
-        self.schema = T.StructType([*schema.fields, T.StructField(period, kind), BATCH])
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.period, "batch").parquet(self.root)
-
-    def read(self, periods: DataFrame) -> DataFrame:
-        """The rows of the given periods, of which at least one must have some; no other folder is listed."""
-        names = ",".join(sorted(str(r[0]) for r in periods.distinct().collect()))
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(f"{self.root}/{self.period}={{{names}}}")
-
-
 def replace_older(since: DataFrame, out: str, batch_id: int) -> None:
     """Make rows under ``out`` from earlier batches void for the keys of ``since`` from its time on."""
     if not since.isEmpty():

@@ -3,16 +3,16 @@
 * Live flow keeps the newest row per inverter (state bounded by the number of
   inverters) as a log of changed keys with snapshots; the site roll-up is the
   batch ``live_flow`` over the current newest rows.
-* Minute series are tumbling one-minute event-time windows with a watermark,
-  chained from per-inverter means to per-site sums, appended once per closed
-  minute through the file sink.
+* Minute series append each minute once, when it is closed: when a reading at
+  least ten minutes past its end has come. Each batch keeps how far time had
+  come, so that every later row of a closed minute is counted.
 * Day counters log the newest counter row per inverter and local day of every
   trigger, by date, so days can arrive in any order and no state is held.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,8 @@ from pvfleet.operators.readings import TIE_BREAK, pv_total
 from pvfleet.schemas import READINGS
 from pvfleet.session import work_dir
 from pvfleet.sources.tables import read_table
-from pvfleet.streaming.changelog import ChangeLog
-from pvfleet.streaming.common import finish, late_rows, read_stream, table_source, with_trigger
-
-WATERMARK = "10 minutes"
+from pvfleet.streaming.changelog import ChangeLog, Landed, read_if_written
+from pvfleet.streaming.common import finish, read_stream, table_source, with_trigger, write_batch
 
 
 # ---------------------------------------------------------------- live flow
@@ -83,60 +81,73 @@ def stream_live_flow(spark, base, as_of=SNAPSHOT_AS_OF):
 # ---------------------------------------------------------------- minute series
 
 
-def minute_series_stream(rows: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Per site and closed minute: sums over inverters of each inverter's mean power."""
-    per_inv = (
-        rows.withWatermark("time", watermark)
-        .select(
-            "site_name",
-            "inverter_name",
-            "time",
-            pv_total().alias("_pv"),
-            "load_power",
-            "battery_power",
-            "grid_power",
-        )
-        .groupBy("site_name", "inverter_name", F.window("time", "1 minute"))
-        .agg(
-            F.avg("_pv").alias("pv"),
-            F.avg("load_power").alias("load"),
-            F.avg("battery_power").alias("batt"),
-            F.avg("grid_power").alias("grid"),
-        )
-    )
-    per_site = per_inv.groupBy("site_name", "window").agg(
-        F.sum("pv").alias("pv"), F.sum("load").alias("load"), F.sum("batt").alias("batt"), F.sum("grid").alias("grid")
-    )
-    return per_site.select(
-        "site_name",
-        F.col("window.start").alias("minute"),
-        F.col("pv").cast("double").alias("pv_w"),
-        F.col("load").cast("double").alias("load_w"),
-        F.col("batt").cast("double").alias("batt_w"),
-        F.col("grid").cast("double").alias("grid_w"),
-    )
+SERIES_COLUMNS = ["time", "site_name", "inverter_name", "pv1_power", "pv2_power", "load_power", "battery_power", "grid_power"]
+EARLIEST = datetime(1900, 1, 1)
+PROGRESS = "newest timestamp, late long, version long"
 
 
-def start_minute_series(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str | None = "60 seconds", watermark: str = WATERMARK):
-    """Append each closed minute once to ``out`` (Parquet file sink, exactly once)."""
-    rows = read_stream(spark, source, "solar_readings")
-    q = (
-        minute_series_stream(rows, watermark)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return finish(with_trigger(q, trigger).start(), trigger)
+def progress_log(spark: SparkSession, out: str) -> ChangeLog:
+    """Greatest time seen and late rows, for each batch until a snapshot adds them up."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        one = rows.groupBy("version").agg(F.max("newest").alias("newest"), F.max("late").alias("late"))
+        return one.agg(F.max("newest").alias("newest"), F.sum("late").alias("late"), F.max("version").alias("version"))
+
+    return ChangeLog(spark, f"{out}-progress", PROGRESS, newest)
+
+
+def start_minute_series(
+    spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str | None = "60 seconds", delay_s: int = 600, max_files_per_trigger=None
+):
+    """Append each closed minute's power per site once to ``out``.
+
+    A minute is closed when the greatest time seen is ``delay_s`` past its end.
+    Rows of minutes that earlier batches closed are dropped and counted.
+    """
+    readings = T.StructType([READINGS[c] for c in SERIES_COLUMNS])
+    landed = Landed(spark, f"{checkpoint}-landed", readings, "hour", T.LongType())
+    log = progress_log(spark, out)
+    hour = F.floor(F.unix_seconds("time") / 3600)
+    end = F.date_trunc("minute", "time") + F.expr("INTERVAL 1 MINUTE")
+    delay = timedelta(seconds=delay_s)
+
+    def each(batch: DataFrame, batch_id: int):
+        # A batch that is written again must not see its own progress.
+        seen = log.rows().filter(F.col("version") < batch_id).agg(F.max("newest")).first()[0] or EARLIEST
+        newest, late = batch.agg(F.max("time"), F.count_if(end <= F.lit(seen - delay))).first()
+        if newest is None:
+            return
+        newest = max(newest, seen)
+        rows = batch.filter(end > F.lit(seen - delay)).withColumn("hour", hour)
+        landed.add(rows, batch_id)
+        if newest > seen:
+            # Earlier rows of open minutes lie between the two ends of the delay.
+            open_hours = spark.range(1).select(F.explode(F.array(*[F.floor(F.unix_seconds(F.lit(t)) / 3600) for t in (seen - delay, seen)])))
+            stored = landed.read(rows.select("hour").union(open_hours)).filter(F.col("batch") <= batch_id)
+            closed = stored.filter((end > F.lit(seen - delay)) & (end <= F.lit(newest - delay)))
+            write_batch(minute_series_batch(closed), out, batch_id)
+        log.write(spark.createDataFrame([(newest, late, batch_id)], PROGRESS), batch_id)
+
+    rows = read_stream(spark, source, "solar_readings", max_files_per_trigger).select(*SERIES_COLUMNS)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
+def late_rows(spark: SparkSession, out: str) -> int:
+    """Rows that came too late for the minute series under ``out``."""
+    return progress_log(spark, out).read().first()["late"] or 0
+
+
+def minute_series(spark: SparkSession, out: str) -> DataFrame:
+    """The closed minutes under ``out``."""
+    return read_if_written(spark, out, "site_name string, minute timestamp, pv_w double, load_w double, batt_w double, grid_w double").drop("batch")
 
 
 def stream_minute_series(spark, base):
-    """Run the minute-series stream over the bundled readings; returns the emitted minutes."""
+    """Run the minute-series stream over the stored readings; returns the emitted minutes."""
     out, ckpt = work_dir(spark, "minute-series"), work_dir(spark, "minute-series-checkpoint")
-    q = start_minute_series(spark, table_source(base, "solar_readings"), out, ckpt, trigger=None)
-    dropped = late_rows(q)
-    spark.createDataFrame([(dropped,)], "late_rows long").write.parquet(out + "-late")
-    return spark.read.parquet(out)
+    start_minute_series(spark, table_source(base, "solar_readings"), out, ckpt, trigger=None)
+    return minute_series(spark, out)
 
 
 # ---------------------------------------------------------------- day counters
@@ -194,7 +205,7 @@ def stream_day_counters(spark, base, tz=DEFAULT_TZ):
 
 
 def minute_series_batch(r: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
-    """The batch equivalent of the minute-series stream over every minute of ``r``."""
+    """Power per site and minute: sums over inverters of each inverter's mean."""
     per_inv = r.groupBy("site_name", "inverter_name", F.date_trunc("minute", "time").alias("minute")).agg(
         F.avg(pv_total()).alias("pv"), F.avg("load_power").alias("load"), F.avg("battery_power").alias("batt"), F.avg("grid_power").alias("grid")
     )

@@ -15,6 +15,7 @@ from pvfleet.sources.tables import read_table, table_path
 from pvfleet.streaming import ingest as stream_ingest
 from pvfleet.streaming import stateful, views
 from pvfleet.streaming.changelog import ChangeLog
+from tests.rows import readings_df, utc
 
 
 def land(spark, base, name, folder, parts=3, time_col="time"):
@@ -95,7 +96,7 @@ def test_minute_series_emits_closed_minutes_once(spark, sf0001, tmp):
         write_part(p, landing)
     out, ckpt = os.path.join(tmp, "min"), os.path.join(tmp, "min-ckpt")
     views.start_minute_series(spark, landing, out, ckpt, trigger=None)
-    got = spark.read.parquet(out)
+    got = views.minute_series(spark, out)
     r = read_table(spark, sf0001, "solar_readings")
     max_time = r.agg(F.max("time")).collect()[0][0]
     closed = max_time - timedelta(minutes=10)
@@ -104,6 +105,18 @@ def test_minute_series_emits_closed_minutes_once(spark, sf0001, tmp):
     assert same_bag(got.select("site_name", "minute", "pv_w", "load_w", "batt_w", "grid_w"), want.select("site_name", "minute", "pv_w", "load_w", "batt_w", "grid_w"))
 
 
+def test_every_late_row_is_counted(spark, tmp):
+    landing, out, ckpt = (os.path.join(tmp, "late", x) for x in ("landing", "out", "ckpt"))
+    batches = [["10:00:10", "10:05:00"], ["10:00:40", "10:20:30"], ["10:00:50"] * 5 + ["10:12:00"], ["10:10:59"] * 2 + ["10:25:00"]]
+    for times in batches:
+        write_part(readings_df(spark, [{"time": utc(f"2024-02-10 {t}"), "pv1_power": 60, "load_power": i} for i, t in enumerate(times)]), landing)
+        views.start_minute_series(spark, landing, out, ckpt, trigger=None)
+    got = {r.minute.strftime("%H:%M"): (r.pv_w, r.load_w, r.batt_w) for r in views.minute_series(spark, out).collect()}
+    # At 10:20:30 all minutes up to 10:10 are closed; that of 10:10 ends later and still takes rows.
+    assert got == {"10:00": (60, 0, None), "10:05": (60, 1, None), "10:10": (60, 0.5, None), "10:12": (60, 5, None)}
+    assert views.late_rows(spark, out) == 5
+
+
 def test_ingest_stream_equals_batch_ingest_after_restart(spark, sf0001, tmp):
     landing = {}
     parts = {}
