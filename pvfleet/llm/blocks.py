@@ -10,7 +10,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>\"']
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = set("script style noscript template svg iframe object head title textarea select".split())
@@ -91,9 +91,15 @@ def blocks(html: str) -> list[Block]:
                 # What a head may hold is hidden or empty by itself, so its text begins where the head ends.
                 unclosed.add(tag)
         elif tag not in VOID:
-            if tag in ENDS_PARAGRAPH:
-                while stack and (stack[-1][0] in ("p", tag) and tag in ("p", "li") or stack[-1][0] == "p" or stack[-1][0] in INLINE):
-                    links -= stack.pop()[0] == "a"
+            while tag in ENDS_PARAGRAPH:
+                # What ends are open paragraphs and items, with the inline elements in them; a link around blocks stays.
+                depth = len(stack)
+                while depth and stack[depth - 1][0] in INLINE:
+                    depth -= 1
+                if not depth or stack[depth - 1][0] != "p" and not tag == stack[depth - 1][0] == "li":
+                    break
+                links -= sum(t == "a" for t, _ in stack[depth - 1 :])
+                del stack[depth - 1 :]
             names = " ".join(filter(None, (x for m in NAMES.findall(match[3]) for x in m))) if match[3] else ""
             stack.append((tag, (tag, *("." + w for w in WORD.findall(names.lower())))))
             links += tag == "a"

@@ -77,9 +77,11 @@ class Compressors:
 
     def guess(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the likelihood; ``und`` and 0 for a text without letters."""
-        data = letters(text or "").encode("utf-8", "replace")
-        if not data or not self.packers:
+        words = letters(text or "")
+        # Signs such as a superscript two count as parts of words, but are no letters.
+        if not self.packers or not any(map(str.isalpha, words)):
             return UNKNOWN, 0.0
+        data = words.encode("utf-8", "replace")
         blocks = [data[k : k + BLOCK_BYTES] for k in range(0, len(data), BLOCK_BYTES)]
         packers = self.packers if len(data) > SHORT else self.thorough
         sizes = np.array([sum(len(p.compress(b)) for b in blocks) for p in packers], float)

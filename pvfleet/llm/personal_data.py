@@ -2,14 +2,16 @@
 
 E-mail and IP addresses, card and phone numbers have fixed forms. Other
 identifiers do not, but they stand in the same contexts: after "passport no" or
-"user id". The fixed forms are seeds. The words around them become lexical
-patterns, and a graph of patterns and the values seen in them is scored in
-rounds: a pattern is as good as its values, a value as good as its patterns.
-Patterns that end up reliable mark further values, in every text.
+"token =". Seeds are the fixed forms and long random-looking strings, such as
+keys. The words before them become lexical patterns, and a graph of patterns and
+the values seen in them is scored in rounds: a pattern is as good as its values,
+a value as good as its patterns. Patterns that end up reliable mark further
+values, in every text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -27,12 +29,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A token that can be an identifier: with a digit, and of five characters or more.
-TOKEN = re.compile(r"(?<!\S)(?=\S{0,63}[0-9])[\w.@/+-]{5,64}(?!\S)")
-BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
+#: A token that can be an identifier if it has a digit; it may stand in quotes or brackets.
+TOKEN = re.compile(r"(?<![\w.@/+-])[\w.@/+-]{5,}+")
+DIGIT = re.compile(r"[0-9]")
+#: A random-looking string, which is a seed although it isn't always personal.
+SECRET = re.compile(r"(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_-]{32,}+")
+OPENING = "\"'`([{<"
 
-#: Rounds of scoring, least confidence of a pattern, and different known values that it must hold.
-ROUNDS, CONFIDENCE, KNOWN = 3, 0.7, 5
+#: Least confidence of a pattern, and different known values that it must hold.
+CONFIDENCE, KNOWN = 0.7, 5
 
 
 def luhn(digits: str) -> bool:
@@ -66,26 +71,47 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, bool]]:
-    """Seeds and possible identifiers with the two words before them: (start, end, context, value, seed)."""
-    found = [(s, e, True) for s, _, e in spans]
+def short(text: str) -> str:
+    """The text itself, or a digest of a long one: only used to tell texts apart."""
+    return text if len(text) <= 64 else hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+
+
+def context(text: str, start: int) -> str | None:
+    """The two words before a place, lower-cased; None if there are fewer."""
+    while start and text[start - 1] in OPENING:
+        start -= 1
+    words = []
+    for _ in range(2):
+        end = start
+        while end and text[end - 1].isspace():
+            end -= 1
+        if end == start or not end:
+            return None
+        start = end
+        while start and not text[start - 1].isspace():
+            start -= 1
+        words.append(short(text[start:end].lower()))
+    return f"{words[1]} {words[0]}"
+
+
+def _tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, bool, bool]]:
+    """Fixed forms and possible identifiers: (start, end, context, value, seed, fixed)."""
+    found = [(s, e, True, True) for s, _, e in spans]
     covered = iter(spans)
     span = next(covered, None)
     for match in TOKEN.finditer(text):
         while span and span[2] <= match.start():
             span = next(covered, None)
-        if not span or span[0] >= match.end():
-            found.append((match.start(), match.end(), False))
-    out = []
-    for start, end, seed in found:
-        before = BEFORE.search(text, max(0, start - 80), start)
-        if before:
-            out.append((start, end, f"{before[1]} {before[2]}".lower(), text[start:end], seed))
-    return out
+        if (not span or span[0] >= match.end()) and DIGIT.search(match[0]):
+            found.append((*match.span(), bool(SECRET.fullmatch(match[0])), False))
+    before = ((context(text, start), start, end, *kind) for start, end, *kind in found)
+    return [(start, end, words, short(text[start:end]), *kind) for words, start, end, *kind in before if words]
 
 
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-SEEN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])
+SEEN = pa.struct(
+    [("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("value", pa.string()), ("seed", pa.bool_()), ("fixed", pa.bool_())]
+)
 
 
 def _find(batches):
@@ -95,7 +121,7 @@ def _find(batches):
             text = text.as_py() or ""
             own = fixed_spans(text)
             spans.append([dict(zip(("start", "kind", "end"), s)) for s in own])
-            seen.append([dict(zip(("start", "end", "context", "value", "seed"), t)) for t in _tokens(text, own)])
+            seen.append([dict(zip(SEEN.names, t)) for t in _tokens(text, own)])
         columns = [batch.column(0), pa.array(spans, pa.list_(SPAN)), pa.array(seen, pa.list_(SEEN))]
         yield pa.RecordBatch.from_arrays(columns, ["id", "spans", "seen"])
 
@@ -107,21 +133,33 @@ def reliable_contexts(seen: DataFrame) -> DataFrame:
     other values get the best score of their contexts. A context's score is the
     mean score of its different values, with one value of score 0 added. It
     counts once it holds several known values: seeds, or values that scored
-    high enough in an earlier round.
+    high enough in an earlier round. Rounds go on until none adds a context.
     """
     edges = seen.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     # A context with fewer values can't come to hold enough known ones.
     wide = edges.groupBy("context").count().where(F.col("count") >= KNOWN).select("context")
     edges = staged(edges.join(wide, "context"), "identifier-contexts")
-    scored = edges.withColumn("score", F.col("seed"))
-    for step in range(ROUNDS):
+    scored, found = edges.withColumn("score", F.col("seed")), -1
+    while True:
         known = F.count_if(F.col("score") >= CONFIDENCE)
         contexts = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), known.alias("known"))
         contexts = staged(contexts.where(F.col("known") >= KNOWN).select("context", "confidence"), "identifier-scores")
-        if step < ROUNDS - 1:
-            values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
-            scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", "best")).drop("best")
-    return contexts.where(F.col("confidence") >= CONFIDENCE).select("context")
+        reliable = contexts.where(F.col("confidence") >= CONFIDENCE).select("context")
+        before, found = found, reliable.count()
+        if found == before or not found:
+            return reliable
+        values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
+        scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", "best")).drop("best")
+
+
+def _search(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fixed spans of each row (id, text), and for some ids the further spans found by context."""
+    spans = "array<struct<start int, kind int, end int>>"
+    seen = "array<struct<start int, end int, context string, value string, seed boolean, fixed boolean>>"
+    found = staged(rows.mapInArrow(_find, f"id long, spans {spans}, seen {seen}"), "personal-data")
+    seen = found.select("id", F.explode("seen").alias("own")).select("id", "own.*")
+    more = seen.where("not fixed").join(reliable_contexts(seen), "context").groupBy("id")
+    return found.select("id", "spans"), more.agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,33 +173,33 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    schema = "id long, spans array<struct<start int, kind int, end int>>, seen array<struct<start int, end int, context string, value string, seed boolean>>"
-    found = staged(rows.mapInArrow(_find, schema), "personal-data")
-    seen = found.select("id", F.explode("seen").alias("own")).select("id", "own.*")
-    more = seen.where("not seed").join(reliable_contexts(seen), "context").groupBy("id").agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more")
-    )
+    found, more = _search(rows)
     both = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast("array<struct<start int, kind int, end int>>"))))
-    return found.select("id", "spans").join(more, "id", "left").select(F.col("id").alias(id_col), both.alias("spans"))
+    return found.join(more, "id", "left").select(F.col("id").alias(id_col), both.alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str | None = None) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
     """The documents with each span replaced by its kind in brackets, such as ``[email]``.
 
     Columns stay as they are, but for the text and, if named, the column that
     holds its length. Where spans overlap, the first one's tag stands for all.
+    Null and empty texts stay as they are. Ids play no part: equal texts are
+    masked alike, so repeated rows, repeated ids and missing ids do no harm.
     """
-    spans = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
-    spans = spans.groupBy(F.col(id_col).alias("__id")).agg(F.first("spans").alias("__spans"))
-    rows = docs.join(spans, F.col(f"`{id_col}`") == F.col("__id"), "left").drop("__id")
+    prepare(docs.sparkSession)
+    text = F.col(f"`{text_col}`").cast("string")
+    _, more = _search(docs.where(text.isNotNull()).select(F.xxhash64(text).alias("id"), text.alias("text")))
+    rows = docs.withColumn("__id", F.xxhash64(text)).join(more.select(F.col("id").alias("__id"), F.col("more").alias("__more")), "__id", "left")
+    rows = rows.select(*[F.col(f"`{c}`") for c in docs.columns], "__more")
     place = docs.columns.index(text_col)
 
     def mask(batches):
         for batch in batches:
             texts = batch.column(place).to_pylist()
-            for k, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                if spans:
-                    texts[k] = masked(texts[k], [(s["start"], s["kind"], s["end"]) for s in spans])
+            for k, more in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if texts[k]:
+                    further = [(s["start"], s["kind"], s["end"]) for s in more or ()]
+                    texts[k] = masked(texts[k], sorted(fixed_spans(texts[k]) + further))
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])

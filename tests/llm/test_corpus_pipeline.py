@@ -7,13 +7,13 @@ def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"w{k}" for k in range(200))
     rows = [
         (1, long, "b"), (1, long, "a"), (2, long + " more", "a"), (None, long, "a"), (None, "new " + long, "a"),
-        (3, "another text", "a"), (3, "a different one", "a"), (4, None, "a"), (4, None, "a"), (5, "", "a"),
+        (3, "another text", "a"), (3, "a different one", "a"), (3, long, "a"), (4, None, "a"), (4, None, "a"), (5, "", "a"), (6, " ", "a"),
         (None, "no id at all", "b"), (None, "no id at all", "a"), (None, None, "a"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([
-        (1, long, "a"), (3, "another text", "a"), (3, "a different one", "a"), (4, None, "a"), (5, "", "a"),
+        (1, long, "a"), (3, "another text", "a"), (3, "a different one", "a"), (4, None, "a"), (5, "", "a"), (6, " ", "a"),
         (None, "no id at all", "a"), (None, None, "a"),
     ], key=repr)

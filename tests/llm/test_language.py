@@ -40,3 +40,9 @@ def test_nothing_learned(spark):
     assert known == {}
     assert identify_language(spark.createDataFrame(rows(2, 4), SCHEMA), known).first().lang_pred == "und"
     assert identify_language(spark.createDataFrame([], SCHEMA), known).collect() == []
+
+
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "ein kleiner Text", "de"), (2, "½ ²", None), (3, "②", None)], "doc_id long, text string, lang string")
+    got = identify_language(docs, learn_dictionaries(docs)).collect()
+    assert [(r.lang_pred, r.score > 0) for r in got] == [("de", True), ("und", False), ("und", False)]

@@ -19,6 +19,13 @@ def test_blocks_are_clean():
     assert blocks("<!-- open") == [] and blocks("") == []
 
 
+def test_images_stay_inside_words_and_links_around_blocks_count():
+    assert [b.text for b in blocks("<p>foo<img src=x>bar</p>")] == ["foobar"]
+    card, after = blocks("<a href=x><h3>Related story</h3></a><p>own <a>text<p>next")[0], blocks("<p>own <a>text<p>next")[-1]
+    assert card.linked == len("Related story") and card.tag == "h3"
+    assert (after.text, after.linked) == ("next", 0)
+
+
 def test_unclosed_hidden_elements_keep_the_text_after_them():
     assert [b.text for b in blocks("<head><meta a=b><title>x</title><style>p{}</style><p>Article<p>end")] == ["Article", "end"]
     for tag in ("object", "select", "svg", "template", "noscript"):

@@ -59,5 +59,21 @@ def test_found_identifiers_make_further_contexts_reliable(spark):
     assert all(got.values())
 
 
+def test_keys_of_any_length_after_a_common_context(spark):
+    # Invented keys, some in quotes, one without the usual form and one very long.
+    keys = [f"{k:02d}ab" * 10 for k in range(8)] + ["letmein2", "k7" * 100, "z9" * 50_000]
+    texts = [f'é set token = "{key}" here' for key in keys] + ["opened in 12345 and 2024-01-05", "x" * 100_000 + " y a1b2c3"]
+    docs = spark.createDataFrame([(k, t, None, 1) for k, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert [got[k] for k in range(len(keys))] == [[(15, KINDS.index("context"), 15 + len(key))] for key in keys]
+    assert got[len(keys)] == got[len(keys) + 1] == []
+
+
+def test_masking_does_not_depend_on_ids(spark):
+    rows = [(1, "mail a@b.org", "x", 1), (1, "or call +27 82 555 0101", "x", 1), (None, "from 10.0.0.1", "x", 1), (None, "from 10.0.0.1", "x", 1), (2, None, "x", 1)]
+    got = mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.text or "" for r in got) == ["", "from [ip]", "from [ip]", "mail [email]", "or call [phone]"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
