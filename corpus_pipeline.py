@@ -24,22 +24,26 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+    """One document of each group that shares 80 % of its five-word shingles: that with the smallest id.
 
-    Of rows with the same id and text one stays, the smallest by its other
-    columns. Documents without an id take part as well, and come after all
-    others: one of them stays only if its whole group has no id.
+    Texts are grouped, not ids: of rows that share an id, those with a text of
+    their own stay. Rows without an id take part and come after all others; of
+    rows with the same id and text one stays, the smallest by its other columns.
+    A text without words is like no other.
     """
-    # Texts without an id are told apart by their hash, above the ids of others.
-    unnamed = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND((1 << 62) - 1)
-    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
-    # Written first, so that Spark knows how many ids there are: texts are shuffled only if those are too many to broadcast.
-    groups = staged(jaccard_groups(keyed, "__key", width=5, percent=80).select("__key", "component_id"), "near-copy-groups")
-    copies = staged(groups.where("component_id <> __key").select("__key").distinct(), "near-copy-ids")
-    repeated = staged(groups.groupBy("__key").count().where("count > 1").select("__key"), "repeated-ids")
-    kept = keyed.join(copies, "__key", "left_anti")
-    once = kept.join(repeated, "__key", "left_semi").groupBy("__key", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return kept.join(repeated, "__key", "left_anti").select(docs.columns).union(once.select("row.*"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
+    keyed = docs.withColumns({"__key": F.coalesce(text, F.xxhash64("doc_id", F.lit("no words"))), "__row": F.xxhash64(*docs.columns)})
+    # Written first, so that Spark knows how many rows go: texts are shuffled only if those are too many to broadcast.
+    groups = jaccard_groups(keyed, "__key", width=5, percent=80).select("__key", F.col("component_id").alias("group")).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *others, "__row")
+    rows = staged(keyed.select("__key", "__row", order.alias("order")).join(groups, "__key").select("group", "__row", "order"), "near-copy-groups")
+    first = rows.groupBy("group").agg(F.min("order").getField("__row").alias("first"))
+    copies = staged(rows.join(first, "group").where("__row <> first").select("__row").distinct(), "near-copies")
+    repeated = staged(rows.groupBy("__row").count().where("count > 1").select("__row"), "repeated-rows")
+    kept = keyed.join(copies, "__row", "left_anti")
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
