@@ -30,7 +30,7 @@ HEAD = 4
 #: A word with the spaces before it; its parts are looked up only when the word is new.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose encodings a worker keeps at hand, and then as many older ones.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 
 class Remembered(dict):
