@@ -29,7 +29,7 @@ NEVER = float("-inf")
 HEAD = 4
 #: A word with the spaces before it; its parts are looked up only when the word is new.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words whose encodings a worker keeps at hand, and then as many older ones.
+#: Words whose encodings a task keeps at hand, and then as many older ones.
 REMEMBERED = 100_000
 
 
@@ -39,6 +39,10 @@ class Remembered(dict):
     def __init__(self, function):
         self.function, self.older = function, {}
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
@@ -175,6 +179,11 @@ class PieceTransducer:
         words = WORD.findall(self.prefix + text.replace(" ", SPACE))
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
+    def forget(self) -> None:
+        """Free what was remembered, so that an idle worker holds no memory that other steps need."""
+        for memory in (self.words, self.parts, self.codes, self.heads, self.beside):
+            memory.forget()
+
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
@@ -182,7 +191,7 @@ class PieceTransducer:
 
 @lru_cache(1)
 def transducer(model: bytes) -> PieceTransducer:
-    """The model's transducer; a worker keeps it, with the words it has met, from task to task."""
+    """The model's transducer, compiled once in each worker."""
     return PieceTransducer(model)
 
 
@@ -225,6 +234,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
                     [part.column(0), pa.array(sizes, pa.int64()), lists, pa.array(exact, pa.bool_())],
                     [id_col, "n_pieces", "pieces", "exact"],
                 )
+        encoder.forget()
 
     rows = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
