@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -180,21 +179,16 @@ class PieceTransducer:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def forget(self) -> None:
-        """Free what was remembered, so that an idle worker holds no memory that other steps need."""
+        """Free what was remembered and compiled; the transducer can't be used after that."""
         for memory in (self.words, self.parts, self.codes, self.heads, self.beside):
             memory.forget()
+        self.endings.clear()
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(1)
-def transducer(model: bytes) -> PieceTransducer:
-    """The model's transducer, compiled once in each worker."""
-    return PieceTransducer(model)
-
-
 def model_content(path: str | None = None) -> bytes:
     """A model file's content; without a path, the only .model file in the folder ``TOKENIZER_DIR``."""
     if path is None:
@@ -218,7 +212,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches):
-        encoder = transducer(held.value)
+        encoder = PieceTransducer(held.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -234,6 +228,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
                     [part.column(0), pa.array(sizes, pa.int64()), lists, pa.array(exact, pa.bool_())],
                     [id_col, "n_pieces", "pieces", "exact"],
                 )
+        # Its parts refer to each other, and an idle worker would keep them from other steps.
         encoder.forget()
 
     rows = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias("text"))
