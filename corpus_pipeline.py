@@ -32,12 +32,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A text without words is like no other.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
-    keyed = docs.withColumns({"__key": F.coalesce(text, F.xxhash64("doc_id", F.lit("no words"))), "__row": F.xxhash64(*docs.columns)})
+    keyed = docs.withColumn("__row", F.xxhash64(*docs.columns))
     # Written first, so that Spark knows how many rows go: texts are shuffled only if those are too many to broadcast.
-    groups = jaccard_groups(keyed, "__key", width=5, percent=80).select("__key", F.col("component_id").alias("group")).distinct()
+    groups = jaccard_groups(keyed, "__row", width=5, percent=80).groupBy("__row").agg(F.min("component_id").alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *others, "__row")
-    rows = staged(keyed.select("__key", "__row", order.alias("order")).join(groups, "__key").select("group", "__row", "order"), "near-copy-groups")
+    rows = staged(keyed.select("__row", order.alias("order")).join(groups, "__row"), "near-copy-groups")
     first = rows.groupBy("group").agg(F.min("order").getField("__row").alias("first"))
     copies = staged(rows.join(first, "group").where("__row <> first").select("__row").distinct(), "near-copies")
     repeated = staged(rows.groupBy("__row").count().where("count > 1").select("__row"), "repeated-rows")
