@@ -10,9 +10,13 @@ as in long texts whose parts also stand in shorter ones. A single rare shingle i
 unrelated texts share single shingles often enough to chain a corpus together,
 while they hardly ever share a combination.
 
-Sets with a common key form candidate groups. Inside them, every two sets are
-compared exactly, in blocks, and only a spanning forest of the links leaves a
-task, so a group of thousands of near copies produces no table of pairs.
+Sets with a common key form candidate groups. A group that fits a task is
+compared there, every set with every other. The sets of a larger one are dealt
+out once, to blocks that also hold a few representatives of the group: near
+copies of one text then join, without all meeting each other. Only the sets outside a
+group's largest cluster still meet all others, so that no link is missed. A
+spanning forest of the links is all that leaves a task: thousands of near
+copies produce no table of pairs.
 """
 
 from __future__ import annotations
@@ -22,18 +26,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvfleet.llm.components import connected_components, forest
-from pvfleet.llm.staging import bit_set, block_pairs, in_bit_set, list_rows, runs, staged
+from pvfleet.llm.staging import bit_set, in_bit_set, list_rows, runs, staged
 from pvfleet.llm.words import mix, shingle_hashes, slices, word_hashes
 from pvfleet.session import prepare
 
 #: Shingles in this many documents are frequent; they come last in the order.
 FREQUENT = 2
-#: Rows of a block, so that two blocks meet in one task.
-BLOCK = 128
+#: Sets of a block, and their shingles; two blocks can meet in one task.
+BLOCK = 192
+BLOCK_SHINGLES = 2_000_000
+#: Sets of a large group, on average, that are compared with all others.
+REPRESENTATIVES = 8
 #: Chance that a linked pair shares no key.
 MISS = 1e-10
 #: Distinct shingles compared at once in a block.
@@ -158,13 +165,8 @@ def _postings(
     return _texts(docs, id_col, text_col).mapInArrow(index, "key long, band int, set_id long")
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """Links that hold together all sets which share a key and are of similar size.
-
-    For each key, the sets of a size band are tied to one of them, and these to
-    each other where bands are neighbours: a row or two for each posting,
-    however many sets have the key.
-    """
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings of keys that several sets have."""
     shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     shared = staged(shared.select("key"), "shingle-common-keys")
     held = postings.sparkSession.sparkContext.broadcast(bit_set(postings.sparkSession, shared, "key"))
@@ -175,14 +177,55 @@ def _candidates(postings: DataFrame) -> DataFrame:
 
     # Most keys belong to one set; their postings needn't be shuffled again.
     some = postings.mapInArrow(maybe_shared, postings.schema)
-    shared = staged(some.join(shared, "key"), "shingle-shared-keys")
+    return staged(some.join(shared, "key"), "shingle-shared-keys")
+
+
+def _blocks(members: Column, shingles: Column) -> Column:
+    """How many blocks hold so many sets with so many shingles in all."""
+    return F.ceil(F.greatest(members / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _candidate_groups(shared: DataFrame, first: DataFrame) -> DataFrame:
+    """Groups of all sets that share a key and are of similar size, with the number of blocks each is cut into.
+
+    For each key, the sets of a size band are tied to one of them, and these to
+    each other where bands are neighbours: a row or two for each posting,
+    however many sets have the key.
+    """
     bands = shared.groupBy("key", "band").agg(F.min("set_id").alias("pivot"))
     below = Window.partitionBy("key").orderBy("band")
     steps = bands.select("pivot", F.lag("pivot").over(below).alias("other"), (F.col("band") - F.lag("band").over(below)).alias("gap"))
     within = shared.join(bands, ["key", "band"]).select("set_id", "pivot")
     links = within.union(steps.where("gap = 1").select("other", "pivot")).where("set_id <> pivot")
     # All links of a set in one task contract to one there.
-    return links.repartition("set_id")
+    groups = connected_components(links.repartition("set_id")).select(F.col("node").alias("set_id"), "component")
+    groups = staged(groups.join(first, "set_id").select("set_id", F.col("first").alias("id"), "size", "component"), "shingle-groups")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"), F.sum("size").alias("shingles")).where("members > 1")
+    sizes = sizes.select("component", "members", _blocks(F.col("members"), F.col("shingles")).alias("blocks"))
+    return staged(groups.join(sizes, "component"), "shingle-blocks")
+
+
+def _rest(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """Sets of groups of several blocks that are not one cluster yet, with the ``tasks`` in which they meet.
+
+    Sets outside the largest cluster are cut into blocks that meet all blocks
+    of the group. Two sets of the largest cluster need not meet.
+    """
+    large = groups.where("blocks > 1").join(linked, "id", "left").select("id", "size", "component", F.coalesce("cluster", "id").alias("cluster"))
+    large = staged(large, "shingle-large-groups")
+    clusters = large.groupBy("component", "cluster").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
+    main = clusters.groupBy("component").agg(
+        F.max(F.struct("members", "cluster", "shingles")).alias("main"), F.sum("members").alias("members"), F.sum("shingles").alias("shingles")
+    )
+    inside = _blocks(F.col("main.members"), F.col("main.shingles"))
+    outside = _blocks(F.col("members") - F.col("main.members"), F.col("shingles") - F.col("main.shingles"))
+    main = main.select("component", F.col("main.cluster").alias("main"), inside.alias("inside"), outside.alias("outside")).where("outside > 0")
+    apart = F.col("cluster") != F.col("main")
+    own = F.pmod(F.xxhash64("id", F.lit(17)), F.when(apart, F.col("outside")).otherwise(F.col("inside"))).cast("int")
+    own = F.when(apart, own).otherwise(own + F.col("outside"))
+    met = F.sequence(F.lit(0), F.when(apart, F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1)
+    tasks = F.transform(F.filter(met, lambda k: k != own), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
+    return staged(large.join(main, "component").select("id", "component", tasks.alias("tasks")), "shingle-rest")
 
 
 def _tokens_of(docs: DataFrame, id_col: str, text_col: str, width: int, wanted: np.ndarray) -> DataFrame:
@@ -236,6 +279,19 @@ def _links(percent: int):
     return link
 
 
+def _clusters(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+
+
+def _compared(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int, groups: DataFrame) -> DataFrame:
+    """Links (a, b) that hold together the linked sets of each task; ``tasks`` lists those a set takes part in."""
+    tokens = _tokens_of(docs, id_col, text_col, width, bit_set(docs.sparkSession, groups, "id"))
+    dealt = tokens.join(groups, "id").withColumn("part", F.explode("tasks"))
+    dealt = dealt.select(F.xxhash64("component", "part").alias("task"), "id", "tokens")
+    links = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_links(percent), "a long, b long")
+    return staged(links, "shingle-links")
+
+
 def jaccard_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -260,17 +316,16 @@ def jaccard_groups(
     postings = staged(
         _postings(docs, id_col, text_col, width, percent, length, bit_set(spark, common, "token")).distinct(), "shingle-keys"
     )
-    groups = connected_components(_candidates(postings)).select(F.col("node").alias("set_id"), "component")
-    groups = staged(groups.join(first, "set_id").select(F.col("first").alias("id"), "component"), "shingle-groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    tokens = _tokens_of(docs, id_col, text_col, width, bit_set(spark, groups, "id"))
-    blocks = tokens.join(groups, "id").join(sizes, "component")
-    blocks = blocks.withColumn("pair", F.explode(block_pairs(F.col("members"), F.col("id"), BLOCK)))
-    # Two different blocks compare their own rows too; a block alone is needed only where there is one.
-    blocks = blocks.where(f"pair.i < pair.j or members <= {BLOCK}")
-    blocks = blocks.select(F.xxhash64("component", "pair.i", "pair.j").alias("task"), "id", "tokens")
-    links = blocks.repartition("task").sortWithinPartitions("task").mapInArrow(_links(percent), "a long, b long")
-    linked = connected_components(links).select(F.col("node").alias("first"), "component")
+    groups = _candidate_groups(_shared(postings), first)
+    own = F.pmod(F.xxhash64("id", F.lit(17)), "blocks").cast("int")
+    stands = F.pmod(F.xxhash64("id", F.lit(5)), "members") < REPRESENTATIVES
+    tasks = F.when(stands, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    links = _compared(docs, id_col, text_col, width, percent, groups.select("id", "component", tasks.alias("tasks")))
+    linked = _clusters(links)
+    if not groups.where("blocks > 1").isEmpty():
+        rest = _rest(groups, linked)
+        linked = _clusters(links.union(_compared(docs, id_col, text_col, width, percent, rest)))
+    linked = linked.select(F.col("id").alias("first"), F.col("cluster").alias("component"))
     named = first.join(linked, "first", "left").select(
         "set_id", "size", F.coalesce("component", "first").alias("component_id")
     )

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pvfleet.llm import shingle_join
 from pvfleet.llm.shingle_join import BLOCK, jaccard_groups, prefix_length
 from tests.llm.groups import least_reachable
 
@@ -33,8 +34,9 @@ def joined(spark, rows, **options):
     return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(docs, **options).collect()}
 
 
-@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
-def test_equals_brute_force(spark, width, percent):
+@pytest.mark.parametrize("width,percent,block", [(4, 85, BLOCK), (5, 80, BLOCK), (4, 85, 5), (5, 80, 5)])
+def test_equals_brute_force(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(3)
     words = [f"w{k}" for k in range(60)]
     rows = [(0, None), (1, ""), (2, " \t\n"), (3, "One two"), (4, "one  TWO"), (5, "one"), (6, "É one"), (7, "é one")]
