@@ -66,9 +66,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns. Each round contracts links inside every
     task, a million at a time, then keeps as new links only the disagreements
-    between tasks about one node. The rounds shrink the link table by a
-    constant factor at least and mostly end after one or two. Nothing is
-    gathered on the driver; a node without links gets no row.
+    between tasks about one node, dealt out at about a million a task. The
+    rounds shrink the link table by a constant factor at least and mostly end
+    after one or two. Nothing is gathered on the driver; a node without links gets no row.
     """
     a, b = (F.col(f"`{c}`").cast("long") for c in links.columns)
     rest = links.select(a.alias("a"), b.alias("b")).where("a <> b")
@@ -80,10 +80,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         level = roots.select("node", F.array_min("roots").alias("root"))
         levels.append(level)
         split = roots.where(F.size("roots") > 1)
-        if split.isEmpty():
+        count = split.agg(F.sum(F.size("roots") - 1)).first()[0]
+        if not count:
             break
         lowest = F.array_min("roots")
-        rest = split.select(F.explode("roots").alias("a"), lowest.alias("b")).where("a <> b").distinct()
+        rest = split.select(F.explode("roots").alias("a"), lowest.alias("b")).where("a <> b")
+        # The fewer tasks hold the links, the further each contracts them.
+        rest = rest.coalesce(-(-count // BATCH))
     whole = levels.pop()
     while levels:
         upper = whole.select(F.col("node").alias("root"), F.col("root").alias("top"))
