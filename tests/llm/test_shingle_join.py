@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pvfleet.llm import shingle_join
-from pvfleet.llm.shingle_join import BLOCK, jaccard_groups, prefix_length
+from pvfleet.llm.shingle_join import BLOCK, jaccard_groups, least_shared, prefix_length, set_keys, shared_keys, shingle_sets
 from tests.llm.groups import least_reachable
 
 
@@ -92,3 +93,28 @@ def test_empty_table_and_clashing_columns(spark):
 
 def test_prefix_grows_with_the_allowed_difference():
     assert prefix_length(0.95) < prefix_length(0.85) < prefix_length(0.8)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_enough_keys(percent):
+    rng = np.random.default_rng(2)
+    length = prefix_length(percent / 100)
+    least = least_shared(percent, length)
+    for size in [*range(2, 100), 1000] * 20:
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        # The other set lacks some shingles and has some of its own, as many as a link allows.
+        lost = rng.integers(0, size * (100 - percent) // 100 + 1)
+        added = (size - lost) * 100 // percent - size
+        b = np.concatenate([a[lost:], rng.integers(0, 2**63, added, dtype=np.uint64)])
+        shared = np.intersect1d(*(set_keys(np.sort(s), percent, length) for s in (a, b)))
+        assert len(shared) >= max(least[min(len(s), length + 1)] for s in (a, b)) or lost == added == 0
+
+
+def test_texts_with_a_common_passage_are_no_candidates(spark):
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(k, f"{passage} " + " ".join(f"w{k}_{n}" for n in range(140))) for k in range(200)]
+    rows += [(200, rows[0][1] + " more")]
+    length = prefix_length(0.85)
+    sets = shingle_sets(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 4, 85, length)
+    found = shared_keys(sets, 85, length).select("set_id").distinct().join(sets, "set_id")
+    assert sorted(r.id for r in found.collect()) == [0, 200]
