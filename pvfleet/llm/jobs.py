@@ -58,11 +58,16 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def _count(kind: int) -> Column:
+    # The function takes the span alone: a second parameter would get the span's place in the array.
+    return F.size(F.filter("spans", lambda s: s.kind == kind))
+
+
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Where every document holds personal data, with counts and a digest of the fixed forms."""
     found = find_personal_data(_table(spark, base, "documents"))
     fixed = F.filter("spans", lambda s: s.kind < len(KINDS) - 1)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:-1])]
+    counts = [_count(kind).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS[:-1])]
     return found.select("doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 

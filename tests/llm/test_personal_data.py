@@ -2,7 +2,9 @@
 
 import random
 import re
+import tempfile
 
+from pvfleet.llm.jobs import personal_data
 from pvfleet.llm.personal_data import KINDS, find_personal_data, fixed_spans, luhn, mask_personal_data
 
 SCHEMA = "doc_id long, text string, spans string, n_chars long"
@@ -77,3 +79,12 @@ def test_masking_does_not_depend_on_ids(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_of_each_kind(spark):
+    # Invented addresses and numbers, in another order than the kinds.
+    rows = [(1, "+27 82 555 0101, 10.0.0.1 and 10.0.0.2", "x", 1), (2, "4111 1111 1111 1111 a@b.org c@d.org", "x", 1), (3, None, "x", 1)]
+    base = tempfile.mkdtemp(prefix="pvfleet-personal-data-")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{base}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, base).collect()}
+    assert got == {1: (0, 2, 0, 1), 2: (2, 0, 1, 0), 3: (0, 0, 0, 0)}
