@@ -14,7 +14,7 @@ from pvfleet.llm.mixing import mix_sources, take_mixed
 from pvfleet.llm.personal_data import mask_personal_data
 from pvfleet.llm.pieces import encode_pieces, model_content
 from pvfleet.llm.shingle_join import jaccard_groups
-from pvfleet.llm.staging import staged
+from pvfleet.llm.staging import bit_words, split_by_bits, staged
 from pvfleet.llm.toxicity import drop_toxic, learn_toxicity
 
 
@@ -33,16 +33,18 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     keyed = docs.withColumn("__row", F.xxhash64(*docs.columns))
-    # Written first, so that Spark knows how many rows go: texts are shuffled only if those are too many to broadcast.
     groups = jaccard_groups(keyed, "__row", width=5, percent=80).groupBy("__row").agg(F.min("component_id").alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *others, "__row")
     rows = staged(keyed.select("__row", order.alias("order")).join(groups, "__row"), "near-copy-groups")
-    first = rows.groupBy("group").agg(F.min("order").getField("__row").alias("first"))
-    copies = staged(rows.join(first, "group").where("__row <> first").select("__row").distinct(), "near-copies")
-    repeated = staged(rows.groupBy("__row").count().where("count > 1").select("__row"), "repeated-rows")
-    kept = keyed.join(copies, "__row", "left_anti")
-    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
-    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(docs.columns)
+    first = staged(rows.groupBy("group").agg(F.min("order").getField("__row").alias("__row")).select("__row"), "near-copy-firsts")
+    copies = rows.join(first, "__row", "left_anti").select("__row")
+    repeated = rows.groupBy("__row").count().where("count > 1").select("__row")
+    # Whole texts are shuffled only where a row that stays can't be told from the others by a few bits of its hash.
+    dropped = staged(bit_words(copies.union(repeated), "__row"), "near-copy-bits")
+    alike = staged(split_by_bits(first, "__row", dropped)[0], "near-copy-doubts")
+    once = split_by_bits(keyed, "__row", staged(bit_words(alike, "__row"), "near-copy-doubt-bits"))[0]
+    once = once.join(alike, "__row", "left_semi").dropDuplicates(["__row"])
+    return split_by_bits(keyed, "__row", dropped)[1].unionByName(once).select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
